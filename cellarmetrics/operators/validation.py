@@ -20,7 +20,8 @@ BRAND_NOT_LISTED = "brand_not_listed"
 REJECT_COUNT_COLUMNS = ["source_table", "reason", "row_count"]
 
 
-def _purchase_reason():
+def purchase_reject_reason():
+    """First failing purchase-line rule (vendor, brand, price), or NULL."""
     vendor = lenient_int("VendorNumber")
     brand = lenient_int("Brand")
     price = lenient_money("PurchasePrice")
@@ -63,7 +64,7 @@ def type_purchase_lines(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
         lenient_int("PONumber").alias("PONumber"),
         F.col("landed_at"),
     ]
-    return _split(purchases, _purchase_reason(), cols)
+    return _split(purchases, purchase_reject_reason(), cols)
 
 
 def type_retail_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +125,7 @@ def validation_rejects(purchases: DataFrame, price_list: DataFrame, sales: DataF
     list last (``brand_not_listed``).  They are first counted per brand text,
     so the membership join works on distinct brands, not on lines.
     """
-    p = purchases.select(_purchase_reason().alias("reason"), F.col("Brand"))
+    p = purchases.select(purchase_reject_reason().alias("reason"), F.col("Brand"))
     p_failed = (p.where(F.col("reason").isNotNull()).groupBy("reason").count()
                 .select(F.lit("purchase_lines").alias("source_table"), "reason",
                         F.col("count").alias("row_count")))

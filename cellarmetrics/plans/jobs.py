@@ -18,7 +18,7 @@ from cellarmetrics import session as sess
 from cellarmetrics.operators import inference, profiling, quality, quantiles, reports
 from cellarmetrics.operators import summary as summ
 from cellarmetrics.operators import validation
-from cellarmetrics.sources import landing
+from cellarmetrics.sources import csv_files, landing
 from cellarmetrics.sources.raw_tables import (LANDED_FILES, PRICE_LIST, PURCHASE_LINES,
                                               RETAIL_SALES, VENDOR_INVOICES, RawTables, read_table)
 from cellarmetrics.sources.store import replace_table
@@ -170,14 +170,6 @@ def summary_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports -----------------------------------------------------------------
 
-def _report(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(reports.as_doubles(_clean(spark, tables_dir)))
-    job.__doc__ = fn.__doc__
-    job.__name__ = fn.__name__
-    return job
-
-
 def _exact_report(fn):
     """Reports that need the stored decimal values (no double conversion)."""
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,3 +270,18 @@ def landing_files_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.header_columns(read_table(spark, tables_dir, LANDED_FILES))
+
+
+# --- export ------------------------------------------------------------------
+
+def export_summary(summary: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write the whole unfiltered summary as a CSV folder with a header and
+    return it read back with the summary schema."""
+    csv_files.write_csv(summary.select(*summ.SUMMARY_NAMES), path, single_file=single_file)
+    return (summary.sparkSession.read.schema(summ.SUMMARY_DDL)
+            .options(**csv_files.READ_OPTIONS).option("multiLine", "true").csv(path))
+
+
+def export_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = sess.fresh_run_dir(spark, "export") + "/final_summary_csv"
+    return export_summary(build_summary(spark, tables_dir), out)
