@@ -206,20 +206,50 @@ def slow_moving_vendors(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     return top.select("rank_no", "VendorName", "StockTurnover")
 
 
+# Threshold name -> (series, probability).
+THRESHOLDS = {
+    "brand_sales_q15": ("brand_sales", 0.15),
+    "brand_margin_q85": ("brand_margin", 0.85),
+    "row_sales_q25": ("row_sales", 0.25),
+    "row_sales_q75": ("row_sales", 0.75),
+}
+
+
+def _threshold_series(clean: DataFrame, names) -> DataFrame:
+    """(series, value) rows of the series the thresholds are taken over."""
+    bp = brand_performance(clean)
+    parts = {
+        "brand_sales": bp.select(F.lit("brand_sales").alias("series"),
+                                 F.col("TotalSalesDollars").alias("value")),
+        "brand_margin": bp.select(F.lit("brand_margin").alias("series"),
+                                  F.col("ProfitMargin").alias("value")),
+        "row_sales": clean.select(F.lit("row_sales").alias("series"),
+                                  F.col("TotalSalesDollars").cast("double").alias("value")),
+    }
+    wanted = sorted({THRESHOLDS[n][0] for n in names})
+    out = parts[wanted[0]]
+    for w in wanted[1:]:
+        out = out.unionByName(parts[w])
+    return out
+
+
+def thresholds(clean: DataFrame, names) -> DataFrame:
+    """One row with the named thresholds, all from one grouped quantile job
+    (NULL when a series is empty)."""
+    q = exact_quantiles(_threshold_series(clean, names), "value",
+                        {n: THRESHOLDS[n][1] for n in names}, by=["series"])
+    return q.agg(*[F.max(F.when(F.col("series") == THRESHOLDS[n][0], F.col(n))).alias(n)
+                   for n in names])
+
+
 def brand_thresholds(clean: DataFrame) -> DataFrame:
     """One row: brand sales 15th and brand margin 85th percentiles (exact)."""
-    bp = brand_performance(clean)
-    sales_q = exact_quantiles(bp, "TotalSalesDollars", {"brand_sales_q15": 0.15})
-    margin_q = exact_quantiles(bp, "ProfitMargin", {"brand_margin_q85": 0.85})
-    return sales_q.drop("n").crossJoin(margin_q.drop("n"))
+    return thresholds(clean, ["brand_sales_q15", "brand_margin_q85"])
 
 
 def quantile_thresholds(clean: DataFrame) -> DataFrame:
     """The four thresholds the reports use (exact interpolated quantiles)."""
-    rows = exact_quantiles(clean, "TotalSalesDollars",
-                           {"row_sales_q25": 0.25, "row_sales_q75": 0.75}).drop("n")
-    return brand_thresholds(clean).crossJoin(rows).select(
-        "brand_sales_q15", "brand_margin_q85", "row_sales_q25", "row_sales_q75")
+    return thresholds(clean, list(THRESHOLDS))
 
 
 def opportunity_brands(clean: DataFrame) -> DataFrame:

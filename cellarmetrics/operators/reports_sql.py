@@ -8,7 +8,7 @@ exact decimals and converted to double once, as the Spark jobs do.
 from __future__ import annotations
 
 from cellarmetrics.operators.quantiles import quantile_sql
-from cellarmetrics.operators.summary import VENDOR_SUMMARY_SQL
+from cellarmetrics.operators.summary import NUMERIC_COLUMNS, VENDOR_SUMMARY_SQL
 
 _S = f"s AS ({VENDOR_SUMMARY_SQL})"
 _C = ("c AS (SELECT * FROM s WHERE GrossProfit > 0 AND ProfitMargin > 0 "
@@ -195,3 +195,144 @@ SELECT table_name, rel_path, file_id, landed_at FROM (
          ROW_NUMBER() OVER (PARTITION BY substr(name, 1, length(name) - 4)
                             ORDER BY rel_path DESC) AS k
   FROM cand) WHERE k = 1"""
+
+DOLLAR_FORMATTED_REPORT_SQL = f"""{_CARD_WITH}
+SELECT rank_no, VendorName, {_dollar_sql('TotalSalesDollars')} AS TotalSalesDollars,
+       {_dollar_sql('TotalPurchaseDollars')} AS TotalPurchaseDollars,
+       {_dollar_sql('GrossProfit')} AS GrossProfit, PurchaseContribution
+FROM card"""
+
+PURCHASE_CONCENTRATION_REPORT_SQL = f"""{_CARD_WITH},
+cum AS (
+  SELECT card.*, (SUM(round_even(PurchaseContribution * 100.0, 0)::BIGINT)
+           OVER (ORDER BY rank_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE / 100.0
+           AS CumulativeContribution
+  FROM card)
+SELECT * FROM cum
+UNION ALL
+SELECT 11, 'Other Vendors', NULL, NULL, NULL, rest::DOUBLE / 100.0, 100.0 FROM (
+  SELECT 10000 - COALESCE(SUM(round_even(PurchaseContribution * 100.0, 0)::BIGINT), 0) AS rest
+  FROM card) WHERE rest > 0"""
+
+PROMOTION_CANDIDATES_REPORT_SQL = f"""{_WITH}, {_BRAND}
+SELECT bp.Description, bp.TotalSalesDollars, bp.ProfitMargin,
+       COALESCE(bp.TotalSalesDollars < a.brand_sales_q15 AND bp.ProfitMargin > b.brand_margin_q85, FALSE)
+         AS is_candidate
+FROM bp, ({_BQ15}) a, ({_BQ85}) b
+WHERE bp.TotalSalesDollars < 10000"""
+
+_PRICED = f"""e AS ({_EDGES}),
+priced AS (
+  SELECT CASE WHEN q <= e.e1 THEN 1 WHEN q <= e.e2 THEN 2 ELSE 3 END AS ordinal, u
+  FROM (SELECT TotalPurchaseQuantity::DOUBLE AS q,
+               CASE WHEN TotalPurchaseQuantity = 0 THEN NULL
+                    ELSE TotalPurchaseDollars::DOUBLE / TotalPurchaseQuantity::DOUBLE END AS u
+        FROM c) x, e)"""
+
+BULK_PRICING_REPORT_SQL = f"""{_WITH}, {_PRICED},
+labels AS (SELECT * FROM (VALUES ('Small', 1), ('Medium', 2), ('Large', 3)) t(OrderSize, ordinal)),
+counts AS (SELECT ordinal, COUNT(*) AS n, AVG(u) AS m FROM priced GROUP BY 1),
+med AS ({quantile_sql("SELECT ordinal, u FROM priced", "u", {"median_unit_price": 0.5}, ["ordinal"])})
+SELECT labels.OrderSize, labels.ordinal::INTEGER AS ordinal,
+       CASE labels.ordinal WHEN 1 THEN e.e0 WHEN 2 THEN e.e1 ELSE e.e2 END AS lower_edge,
+       CASE labels.ordinal WHEN 1 THEN e.e1 WHEN 2 THEN e.e2 ELSE e.e3 END AS upper_edge,
+       COALESCE(counts.n, 0)::BIGINT AS row_count, counts.m AS mean_unit_price,
+       med.median_unit_price
+FROM labels CROSS JOIN e LEFT JOIN counts ON counts.ordinal = labels.ordinal
+LEFT JOIN med ON med.ordinal = labels.ordinal"""
+
+ANALYSIS_FRAME_SQL = f"""{_WITH}, e AS ({_EDGES})
+SELECT c.*, CASE WHEN TotalPurchaseQuantity = 0 THEN NULL
+                 ELSE TotalPurchaseDollars::DOUBLE / TotalPurchaseQuantity::DOUBLE END AS UnitPurchasePrice,
+       CASE WHEN TotalPurchaseQuantity::DOUBLE <= e.e1 THEN 'Small'
+            WHEN TotalPurchaseQuantity::DOUBLE <= e.e2 THEN 'Medium' ELSE 'Large' END AS OrderSize,
+       {_UNSOLD}::DECIMAL(38,2) AS UnsoldInventory
+FROM c, e"""
+
+_Q_ROWS = quantile_sql("SELECT TotalSalesDollars FROM c", "TotalSalesDollars", {"p25": 0.25, "p75": 0.75})
+
+SALES_COHORTS_SQL = f"""{_WITH}
+SELECT cohort, VendorNumber, VendorName, Brand, Description, PurchasePrice::DOUBLE AS PurchasePrice,
+       TotalSalesDollars::DOUBLE AS TotalSalesDollars, ProfitMargin::DOUBLE AS ProfitMargin
+FROM (SELECT 'top' AS cohort, c.* FROM c, ({_Q_ROWS}) q WHERE TotalSalesDollars::DOUBLE >= q.p75
+      UNION ALL
+      SELECT 'low', c.* FROM c, ({_Q_ROWS}) q WHERE TotalSalesDollars::DOUBLE <= q.p25)
+WHERE ProfitMargin IS NOT NULL"""
+
+
+def _long_sql(frame: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{col}' AS column_name, {col}::DOUBLE AS value FROM {frame}"
+                              for col in NUMERIC_COLUMNS)
+
+
+DESCRIBE_NUMERIC_SQL = f"""WITH {_S}, long AS ({_long_sql('s')}),
+q AS ({quantile_sql("SELECT column_name, value FROM long", "value",
+                    {"q25": 0.25, "q50": 0.5, "q75": 0.75}, ["column_name"])})
+SELECT m.column_name, m.count, m.mean, m.std, m.min, q.q25, q.q50, q.q75, m.max
+FROM (SELECT column_name, COUNT(value)::BIGINT AS count, AVG(value) AS mean,
+             STDDEV_SAMP(value) AS std, MIN(value) AS min, MAX(value) AS max
+      FROM long GROUP BY 1) m LEFT JOIN q USING (column_name)"""
+
+BOX_STATS_SQL = f"""WITH {_S}, long AS ({_long_sql('s')}),
+q AS ({quantile_sql("SELECT column_name, value FROM long", "value",
+                    {"q1": 0.25, "q2": 0.5, "q3": 0.75}, ["column_name"])}),
+w AS (
+  SELECT q.column_name, q.q1, q.q2, q.q3,
+         CASE WHEN MIN(CASE WHEN value >= q1 - 1.5 * (q3 - q1) THEN value END) IS NULL
+                OR MIN(CASE WHEN value >= q1 - 1.5 * (q3 - q1) THEN value END) > q1 THEN q1
+              ELSE MIN(CASE WHEN value >= q1 - 1.5 * (q3 - q1) THEN value END) END AS whisker_low,
+         CASE WHEN MAX(CASE WHEN value <= q3 + 1.5 * (q3 - q1) THEN value END) IS NULL
+                OR MAX(CASE WHEN value <= q3 + 1.5 * (q3 - q1) THEN value END) < q3 THEN q3
+              ELSE MAX(CASE WHEN value <= q3 + 1.5 * (q3 - q1) THEN value END) END AS whisker_high
+  FROM long JOIN q USING (column_name) WHERE value IS NOT NULL
+  GROUP BY q.column_name, q.q1, q.q2, q.q3)
+SELECT w.column_name, q1, q2, q3, whisker_low, whisker_high,
+       COUNT(CASE WHEN value < whisker_low THEN 1 END)::BIGINT AS outliers_low,
+       COUNT(CASE WHEN value > whisker_high THEN 1 END)::BIGINT AS outliers_high
+FROM w JOIN long USING (column_name) WHERE value IS NOT NULL
+GROUP BY ALL"""
+
+NUMERIC_HISTOGRAMS_SQL = f"""{_WITH},
+long AS (SELECT 'summary' AS frame, * FROM ({_long_sql('s')})
+         UNION ALL SELECT 'clean', * FROM ({_long_sql('c')})),
+r AS (SELECT frame, column_name, lo, hi, (hi - lo) / 30.0 AS w FROM (
+        SELECT frame, column_name,
+               CASE WHEN MIN(value) = MAX(value) THEN MIN(value) - 0.5 ELSE MIN(value) END AS lo,
+               CASE WHEN MIN(value) = MAX(value) THEN MAX(value) + 0.5 ELSE MAX(value) END AS hi
+        FROM long WHERE value IS NOT NULL GROUP BY 1, 2)),
+b AS (SELECT frame, column_name, least(floor((value - lo) / w), 29)::INTEGER AS bin, COUNT(*) AS n
+      FROM long JOIN r USING (frame, column_name) WHERE value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT r.frame, r.column_name, g.bin::INTEGER AS bin, lo + g.bin * w AS lower,
+       CASE WHEN g.bin = 29 THEN hi ELSE lo + (g.bin + 1) * w END AS upper,
+       COALESCE(b.n, 0)::BIGINT AS count
+FROM r CROSS JOIN (SELECT range AS bin FROM range(30)) g
+LEFT JOIN b ON b.frame = r.frame AND b.column_name = r.column_name AND b.bin = g.bin"""
+
+_PAIRS = " UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, {a}::DOUBLE AS x, {b}::DOUBLE AS y FROM c"
+    for i, a in enumerate(NUMERIC_COLUMNS) for b in NUMERIC_COLUMNS[i:])
+
+CORRELATION_MATRIX_SQL = f"""{_WITH}, p AS ({_PAIRS}),
+u AS (SELECT column_a, column_b,
+             CASE WHEN STDDEV_SAMP(x) * STDDEV_SAMP(y) = 0 THEN NULL
+                  ELSE COVAR_SAMP(x, y) / (STDDEV_SAMP(x) * STDDEV_SAMP(y)) END AS r
+      FROM p WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2),
+v AS (SELECT column_a, column_b,
+             CASE WHEN r IS NULL THEN NULL WHEN column_a = column_b THEN 1.0
+                  ELSE greatest(least(r, 1.0), -1.0) END AS r FROM u)
+SELECT column_a, column_b, r FROM v
+UNION ALL SELECT column_b, column_a, r FROM v WHERE column_a <> column_b"""
+
+NORMALIZE_HEADERS_SQL = """
+WITH f AS (
+  SELECT file_id, regexp_extract_all(header_line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  FROM landed_files WHERE header_line IS NOT NULL),
+e AS (SELECT file_id, generate_subscripts(fields, 1) AS position, unnest(fields) AS field FROM f),
+r AS (SELECT file_id, position::INTEGER AS position,
+             CASE WHEN length(field) >= 2 AND starts_with(field, '"') AND ends_with(field, '"')
+                  THEN replace(substr(field, 2, length(field) - 2), '""', '"') ELSE field END AS raw_name
+      FROM e),
+n AS (SELECT *, replace(regexp_replace(raw_name, '^\\s+|\\s+$', '', 'g'), ' ', '_') AS column_name FROM r)
+SELECT file_id, position, raw_name, column_name,
+       COUNT(*) OVER (PARTITION BY file_id, column_name) > 1 AS collides
+FROM n"""

@@ -190,3 +190,47 @@ SELECT 'retail_sales', reason, COUNT(*)::BIGINT FROM s WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'vendor_invoices', reason, COUNT(*)::BIGINT FROM i WHERE reason IS NOT NULL GROUP BY reason
 """
+
+_DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+             "THEN TRY_CAST({c} AS DATE) END")
+
+
+def sql_date(c: str) -> str:
+    return _DATE_SQL.format(c=c)
+
+
+TYPED_PURCHASE_LINES_SQL = f"""
+SELECT {sql_int('VendorNumber')} AS VendorNumber, trim(VendorName, ' ') AS VendorName,
+       {sql_int('Brand')} AS Brand, Brand AS BrandText, Description,
+       {sql_dec('PurchasePrice')} AS PurchasePrice, {sql_int('Quantity')} AS Quantity,
+       {sql_dec('Dollars')} AS Dollars, {sql_int('PONumber')} AS PONumber, landed_at
+FROM purchase_lines
+WHERE {sql_int('VendorNumber')} IS NOT NULL AND {sql_int('Brand')} IS NOT NULL
+  AND {sql_dec('PurchasePrice')} > 0
+"""
+
+TYPED_RETAIL_SALES_SQL = f"""
+SELECT {sql_int('VendorNo')} AS VendorNumber, {sql_int('Brand')} AS Brand,
+       {sql_int('SalesQuantity')} AS SalesQuantity, {sql_dec('SalesDollars')} AS SalesDollars,
+       {sql_dec('SalesPrice')} AS SalesPrice, {sql_dec('ExciseTax')} AS ExciseTax,
+       {sql_date('SalesDate')} AS SalesDate, landed_at
+FROM retail_sales
+WHERE {sql_int('VendorNo')} IS NOT NULL AND {sql_int('Brand')} IS NOT NULL
+"""
+
+TYPED_VENDOR_INVOICES_SQL = f"""
+SELECT {sql_int('VendorNumber')} AS VendorNumber, trim(VendorName, ' ') AS VendorName,
+       {sql_int('PONumber')} AS PONumber, {sql_date('InvoiceDate')} AS InvoiceDate,
+       {sql_date('PODate')} AS PODate, {sql_date('PayDate')} AS PayDate,
+       {sql_int('Quantity')} AS Quantity, {sql_dec('Dollars')} AS Dollars,
+       {sql_dec('Freight')} AS Freight, Approval, landed_at
+FROM vendor_invoices
+WHERE {sql_int('VendorNumber')} IS NOT NULL
+"""
+
+TYPED_PRICE_LIST_SQL = f"""
+SELECT Brand AS BrandText, {sql_int('Brand')} AS Brand, Description,
+       {sql_dec('Price')} AS ActualPrice, Volume AS VolumeText, {sql_int('Volume')} AS Volume,
+       {sql_dec('PurchasePrice')} AS PurchasePrice, {sql_int('VendorNumber')} AS VendorNumber
+FROM price_list
+"""

@@ -9,6 +9,7 @@ succeeded.  The result lists what was written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,15 +50,23 @@ def analysis_outputs(summary: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_analysis(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+def run_analysis(spark: SparkSession, tables_dir: str, out_root: str,
+                 parallel_jobs: int = 4) -> DataFrame:
     """Write every analysis output under a new run folder of ``out_root``."""
     summary = jobs.materialized_summary(spark, tables_dir)
     run = new_run_folder(out_root)
-    written = []
-    for name, df in analysis_outputs(summary).items():
+
+    def write(item):
+        name, df = item
         stored = replace_table(df, f"{run}/{name}")
-        written.append((name, f"{run}/{name}", stored.count()))
-        log.info("analysis output %s: %d rows", name, written[-1][2])
+        n = stored.count()
+        log.info("analysis output %s: %d rows", name, n)
+        return name, f"{run}/{name}", n
+
+    # The outputs are independent Spark jobs over the checkpointed summary;
+    # submitting them from a few threads lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = list(pool.map(write, analysis_outputs(summary).items()))
     exported = jobs.export_summary(summary, f"{run}/final_summary_csv")
     written.append(("final_summary_csv", f"{run}/final_summary_csv", exported.count()))
     publish(spark, out_root, run)

@@ -58,6 +58,23 @@ CASES = {
     "streaming_validation_rejects": (streaming.streaming_validation_rejects,
                                      validation.VALIDATION_REJECTS_SQL),
     "incremental_file_ingest": (streaming.incremental_file_ingest, reports_sql.LANDING_FILES_DIRECT_SQL),
+    "typed_purchase_lines": (jobs.typed_purchase_lines, validation.TYPED_PURCHASE_LINES_SQL),
+    "typed_retail_sales": (jobs.typed_retail_sales, validation.TYPED_RETAIL_SALES_SQL),
+    "typed_vendor_invoices": (jobs.typed_vendor_invoices, validation.TYPED_VENDOR_INVOICES_SQL),
+    "typed_price_list": (jobs.typed_price_list, validation.TYPED_PRICE_LIST_SQL),
+    "dollar_formatted_report": (jobs.dollar_formatted_report, reports_sql.DOLLAR_FORMATTED_REPORT_SQL),
+    "purchase_concentration_report": (jobs.purchase_concentration_report,
+                                      reports_sql.PURCHASE_CONCENTRATION_REPORT_SQL),
+    "promotion_candidates_report": (jobs.promotion_candidates_report,
+                                    reports_sql.PROMOTION_CANDIDATES_REPORT_SQL),
+    "bulk_pricing_report": (jobs.bulk_pricing_report, reports_sql.BULK_PRICING_REPORT_SQL),
+    "analysis_frame": (jobs.analysis_frame, reports_sql.ANALYSIS_FRAME_SQL),
+    "sales_cohorts": (jobs.sales_cohorts, reports_sql.SALES_COHORTS_SQL),
+    "describe_numeric": (jobs.describe_numeric, reports_sql.DESCRIBE_NUMERIC_SQL),
+    "box_stats": (jobs.box_stats, reports_sql.BOX_STATS_SQL),
+    "numeric_histograms": (jobs.numeric_histograms, reports_sql.NUMERIC_HISTOGRAMS_SQL),
+    "correlation_matrix": (jobs.correlation_matrix, reports_sql.CORRELATION_MATRIX_SQL),
+    "normalize_headers": (jobs.normalize_headers, reports_sql.NORMALIZE_HEADERS_SQL),
 }
 
 
