@@ -1,6 +1,6 @@
 """Batch run of the whole vendor analysis.
 
-Builds the summary once (checkpointed), writes every profile, report,
+Reads the stored summary (built once per set of inputs), writes every profile, report,
 statistic and test as its own Parquet table in a fresh run folder, exports
 the unfiltered summary as CSV, and publishes the run only when every write
 succeeded.  The result lists what was written.
@@ -63,7 +63,7 @@ def run_analysis(spark: SparkSession, tables_dir: str, out_root: str,
         log.info("analysis output %s: %d rows", name, n)
         return name, f"{run}/{name}", n
 
-    # The outputs are independent Spark jobs over the checkpointed summary;
+    # The outputs are independent Spark jobs over the stored summary;
     # submitting them from a few threads lets the scheduler overlap them.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         written = list(pool.map(write, analysis_outputs(summary).items()))

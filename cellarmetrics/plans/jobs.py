@@ -1,15 +1,15 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables
 (``<folder>/<table>.parquet``) and returns a DataFrame.
 
-Jobs that analyse the summary build it once and cut its lineage with a
-reliable checkpoint (written under the cluster's ``spark.checkpoint.dir``),
-so every report reads the materialized summary instead of recomputing it
-from raw lines, and a lost executor re-reads it instead of redoing the
-whole reduction.
+Jobs that analyse the summary read it as a stored table, written once per
+set of input files (``materialized_summary``), so every report reads the
+materialized summary instead of recomputing it from raw lines, and a lost
+executor re-reads it instead of redoing the whole reduction.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,12 @@ from cellarmetrics.operators import validation
 from cellarmetrics.sources import csv_files, landing
 from cellarmetrics.sources.raw_tables import (LANDED_FILES, PRICE_LIST, PURCHASE_LINES,
                                               RETAIL_SALES, VENDOR_INVOICES, RawTables, read_table)
-from cellarmetrics.sources.store import replace_table
+from cellarmetrics.sources.store import current_folder, new_run_folder, publish, replace_table
 
 log = logging.getLogger(__name__)
 
 SUMMARY_TABLE = "final_summary"
+SUMMARY_INPUTS = (PURCHASE_LINES, PRICE_LIST, RETAIL_SALES, VENDOR_INVOICES)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
@@ -39,10 +40,39 @@ def build_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summ.vendor_summary(t.purchases, t.price_list, t.sales, t.invoices)
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str, names=SUMMARY_INPUTS) -> str:
+    """A digest of every input file (path, size, modification time) of the
+    named tables: it changes whenever any input changes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
+
+
 def materialized_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vendor summary, computed once and checkpointed for reuse."""
-    sess.checkpoint_dir(spark)
-    return build_summary(spark, tables_dir).checkpoint(eager=True)
+    """The vendor summary as a stored table, built once per set of inputs.
+
+    Reports read the summary many times; like the stored ``final_summary``
+    the analysis reads, it is written once (under the work root, next to the
+    checkpoint data) and published, keyed by the input fingerprint, so a
+    later job over unchanged inputs reads it and a changed input rebuilds it.
+    Reading a stored table also cuts the lineage: a lost executor re-reads
+    files instead of redoing the reduction of raw lines.
+    """
+    root = f"{sess.work_dir(spark)}/summary_store/{input_fingerprint(spark, tables_dir)}"
+    folder = current_folder(spark, root)
+    if folder is None:
+        folder = new_run_folder(root)
+        replace_table(build_summary(spark, tables_dir), f"{folder}/{SUMMARY_TABLE}")
+        publish(spark, root, folder)
+    return spark.read.parquet(f"{folder}/{SUMMARY_TABLE}")
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +152,11 @@ def duplicate_price_list_brands(spark: SparkSession, tables_dir: str) -> DataFra
 
 def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _raw(spark, tables_dir)
-    s = summ.vendor_summary(t.purchases, t.price_list, t.sales, t.invoices)
-    return quality.orphan_sales(s, summ.sales_summary(t.sales))
+    return quality.orphan_sales(materialized_summary(spark, tables_dir), summ.sales_summary(t.sales))
 
 
 def multi_price_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.multi_price_products(build_summary(spark, tables_dir))
+    return quality.multi_price_products(materialized_summary(spark, tables_dir))
 
 
 def vendor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,11 +164,11 @@ def vendor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.unsold_products(build_summary(spark, tables_dir))
+    return quality.unsold_products(materialized_summary(spark, tables_dir))
 
 
 def freight_overcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.freight_overcount(build_summary(spark, tables_dir))
+    return quality.freight_overcount(materialized_summary(spark, tables_dir))
 
 
 def repeated_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,15 +186,15 @@ def late_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- summary views -----------------------------------------------------------
 
 def profitable_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.profitable_rows(build_summary(spark, tables_dir))
+    return reports.profitable_rows(materialized_summary(spark, tables_dir))
 
 
 def summary_by_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ranked_by_purchases(build_summary(spark, tables_dir))
+    return reports.ranked_by_purchases(materialized_summary(spark, tables_dir))
 
 
 def summary_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.summary_preview(build_summary(spark, tables_dir))
+    return reports.summary_preview(materialized_summary(spark, tables_dir))
 
 
 # --- reports -----------------------------------------------------------------
@@ -238,7 +267,10 @@ def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_stats_by_order_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     frame = reports.analysis_frame(materialized_summary(spark, tables_dir))
-    long = frame.select("OrderSize", frame.UnitPurchasePrice.alias("value"))
+    # Box statistics read their input three times (quartiles, whiskers,
+    # outliers); a reliable checkpoint keeps the bucketing from being redone.
+    sess.checkpoint_dir(spark)
+    long = frame.select("OrderSize", frame.UnitPurchasePrice.alias("value")).checkpoint(eager=True)
     return profiling.box_stats(long, by=["OrderSize"])
 
 
@@ -284,4 +316,4 @@ def export_summary(summary: DataFrame, path: str, single_file: bool = False) ->
 
 def export_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = sess.fresh_run_dir(spark, "export") + "/final_summary_csv"
-    return export_summary(build_summary(spark, tables_dir), out)
+    return export_summary(materialized_summary(spark, tables_dir), out)
