@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -41,7 +41,7 @@ def _keyed(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                     by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group that has at least one non-NULL value, with the
@@ -49,7 +49,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     per entry of ``probs`` (name -> probability).  NULL values are skipped.
     For a global quantile (no ``by``) the result always has exactly one row,
     with NULL quantiles and n = 0 for an empty input.
+
+    ``few_groups`` states that ``by`` takes a small, known set of values
+    (column names, cohorts, order sizes): the per-group tables (edges,
+    bucket offsets, wanted ranks; at most ``buckets`` rows per group) are
+    then broadcast, so no group's values are gathered by a shuffle join.
+    With many groups, adaptive execution decides from measured sizes.
     """
+    small = F.broadcast if few_groups else (lambda d: d)
     base, keys = _keyed(df.select(*by, F.col(value).cast("double").alias("v")), by)
     counts = (base.where(F.col("v").isNotNull())
               .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
@@ -59,7 +66,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         F.percentile_approx("v", grid, accuracy).alias("edges"))
 
     # Bucket of a value: how many edges lie strictly below it (monotone in v).
-    tagged = (counts.join(stats.select(*keys, "edges"), keys)
+    tagged = (counts.join(small(stats.select(*keys, "edges")), keys)
               .withColumn("b", F.size(F.filter("edges", lambda e: e < F.col("v"))))
               .drop("edges"))
     bucket_totals = tagged.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
@@ -89,7 +96,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                       & (F.col("rank") < F.col("start") + F.col("bc")))
                .select(*keys, "n", "name", "h", "side", "rank", F.col("b"),
                        (F.col("rank") - F.col("start")).alias("local")))
-    picked = (located.join(ranked.select(*keys, "b", "v", "first", "last"), keys + ["b"])
+    picked = (ranked.select(*keys, "b", "v", "first", "last").join(small(located), keys + ["b"])
               .where((F.col("local") >= F.col("first")) & (F.col("local") <= F.col("last"))))
     per_prob = picked.groupBy(*keys, "n", "name").agg(
         F.max(F.when(F.col("side") == 0, F.col("v"))).alias("lo"),

@@ -102,7 +102,8 @@ def top_vendor_scorecard(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top sellers with their (rounded) sales, purchases, profit and share."""
     top = _top_by_sales(clean, n)
     shares = purchase_contribution(clean)
-    return (top.join(shares, "VendorName", "left")
+    # ``top`` holds at most n rows.
+    return (F.broadcast(top).join(shares, "VendorName", "left")
             .select("rank_no", "VendorName", "TotalSalesDollars", "TotalPurchaseDollars",
                     "GrossProfit", "PurchaseContribution"))
 
