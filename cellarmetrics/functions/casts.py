@@ -30,11 +30,18 @@ def strip_spaces(c) -> Column:
     return F.trim(_col(c))
 
 
-def lenient_int(c) -> Column:
+def lenient_int(c, blank_as_zero: bool = False) -> Column:
     """Text to bigint: outer spaces removed, optional sign plus digits within
-    64 bits; anything else (including overflow) is NULL."""
+    64 bits; anything else (including overflow) is NULL.
+
+    ``blank_as_zero`` reads an empty (or all-space) field as 0 instead of
+    NULL, as some SQL dialects cast '' to integer 0.
+    """
     t = strip_spaces(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    value = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    if blank_as_zero:
+        value = F.when(t == "", F.lit(0).cast("bigint")).otherwise(value)
+    return value
 
 
 def lenient_money(c, type_name: str = MONEY_TYPE) -> Column:

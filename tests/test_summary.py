@@ -87,3 +87,15 @@ def test_rounded_quotient_is_exact(spark):
     df = spark.createDataFrame(rows, "a decimal(18,2), b decimal(18,2)")
     got = [r.q for r in df.select(rounded_quotient(F.col("a"), F.col("b")).alias("q")).collect()]
     assert got == [Decimal("0.67"), Decimal("-0.13"), Decimal("0.01"), Decimal("0.00"), None]
+
+
+def test_blank_integer_can_read_as_zero(spark):
+    df = spark.createDataFrame([("",), ("  ",), ("7",), ("x",)], "x string")
+    got = [r.v for r in df.select(lenient_int("x", blank_as_zero=True).alias("v")).collect()]
+    assert got == [0, 0, 7, None]
+
+
+def test_numeric_projection_keeps_the_sixteen_measures(spark):
+    from cellarmetrics.operators.profiling import numeric_projection
+    out = numeric_projection(summ.vendor_summary(*_frames(spark)))
+    assert out.columns == summ.NUMERIC_COLUMNS
