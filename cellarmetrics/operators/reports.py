@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellarmetrics.functions.numeric import dollar_label, round_half_even
-from cellarmetrics.operators.quantiles import exact_quantiles
+from cellarmetrics.operators.quantiles import approx_quantiles, exact_quantiles
 from cellarmetrics.operators.summary import NUMERIC_COLUMNS
 from cellarmetrics.session import checkpoint_dir
 
@@ -64,22 +64,26 @@ def vendor_performance(clean: DataFrame) -> DataFrame:
                  _dsum("TotalSalesDollars").alias("TotalSalesDollars")))
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    """Mark a global aggregate (always exactly one row) for broadcasting."""
-    return F.broadcast(df)
+def scalar_row(df: DataFrame) -> F.Column:
+    """A one-row DataFrame as a struct-valued scalar subquery.
+
+    Spark evaluates the subquery once and inlines its value into the plan,
+    so table-wide totals and thresholds reach every row without a join.
+    """
+    return df.select(F.struct(*df.columns)).scalar()
 
 
 def purchase_contribution(clean: DataFrame) -> DataFrame:
     """Each vendor's percentage of all profitable purchase dollars.
 
-    The total is a one-row aggregate joined to every vendor; shares and sums
+    The total is a scalar subquery over all profitable rows; shares and sums
     are rounded to two places, halves to even.
     """
     vp = vendor_performance(clean)
-    total = _one_row(clean.agg(_dsum("TotalPurchaseDollars").alias("_total")))
+    total = clean.agg(_dsum("TotalPurchaseDollars").alias("_total")).scalar()
     share = F.when(F.col("_total") == 0, F.lit(None).cast("double")).otherwise(
         F.col("TotalPurchaseDollars") / F.col("_total") * F.lit(100.0))
-    return (vp.crossJoin(total)
+    return (vp.withColumn("_total", total)
             .select("VendorName",
                     round_half_even("TotalPurchaseDollars").alias("TotalPurchaseDollars"),
                     round_half_even("GrossProfit").alias("GrossProfit"),
@@ -254,13 +258,23 @@ def quantile_thresholds(clean: DataFrame) -> DataFrame:
     return thresholds(clean, list(THRESHOLDS))
 
 
+def approx_thresholds(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """The four thresholds from ``percentile_approx``, for very large
+    summaries: each is a value whose rank is within about n / accuracy of
+    the exact rank."""
+    names = list(THRESHOLDS)
+    q = approx_quantiles(_threshold_series(clean, names), "value",
+                         {n: THRESHOLDS[n][1] for n in names}, by=["series"], accuracy=accuracy)
+    return q.agg(*[F.max(F.when(F.col("series") == THRESHOLDS[n][0], F.col(n))).alias(n)
+                   for n in names])
+
+
 def opportunity_brands(clean: DataFrame) -> DataFrame:
     """Brands below the 15th sales percentile and above the 85th margin one."""
     bp = brand_performance(clean)
-    t = F.broadcast(brand_thresholds(clean))
-    return (bp.crossJoin(t)
-            .where((F.col("TotalSalesDollars") < F.col("brand_sales_q15"))
-                   & (F.col("ProfitMargin") > F.col("brand_margin_q85")))
+    return (bp.withColumn("_t", scalar_row(brand_thresholds(clean)))
+            .where((F.col("TotalSalesDollars") < F.col("_t.brand_sales_q15"))
+                   & (F.col("ProfitMargin") > F.col("_t.brand_margin_q85")))
             .select("Description", "TotalSalesDollars", "ProfitMargin"))
 
 
@@ -272,10 +286,10 @@ def low_sales_brands(clean: DataFrame, limit: float = LOW_SALES_LIMIT) -> DataFr
 def promotion_candidates_report(clean: DataFrame, limit: float = LOW_SALES_LIMIT) -> DataFrame:
     """Low-selling brands, flagged when they are promotion candidates."""
     bp = brand_performance(clean)
-    t = F.broadcast(brand_thresholds(clean))
-    flag = ((F.col("TotalSalesDollars") < F.col("brand_sales_q15"))
-            & (F.col("ProfitMargin") > F.col("brand_margin_q85")))
-    return (bp.where(F.col("TotalSalesDollars") < F.lit(float(limit))).crossJoin(t)
+    flag = ((F.col("TotalSalesDollars") < F.col("_t.brand_sales_q15"))
+            & (F.col("ProfitMargin") > F.col("_t.brand_margin_q85")))
+    return (bp.where(F.col("TotalSalesDollars") < F.lit(float(limit)))
+            .withColumn("_t", scalar_row(brand_thresholds(clean)))
             .select("Description", "TotalSalesDollars", "ProfitMargin",
                     F.coalesce(flag, F.lit(False)).alias("is_candidate")))
 
@@ -304,11 +318,16 @@ def _checked_edges(clean: DataFrame) -> DataFrame:
         F.raise_error(F.lit("order size tertile edges are not unique")).cast("double")))
 
 
-def _bucket(x: F.Column) -> F.Column:
-    """Ordinal 1..3 of a quantity given edges e0..e3 on the row."""
+def _edges(clean: DataFrame) -> F.Column:
+    """The checked edges as a struct scalar (e0..e3)."""
+    return scalar_row(_checked_edges(clean).select("e0", "e1", "e2", "e3"))
+
+
+def _bucket(x: F.Column, edges: F.Column) -> F.Column:
+    """Ordinal 1..3 of a quantity given the edges struct."""
     return (F.when(x.isNull(), F.lit(None))
-            .when(x <= F.col("e1"), F.lit(1))
-            .when(x <= F.col("e2"), F.lit(2))
+            .when(x <= edges.getField("e1"), F.lit(1))
+            .when(x <= edges.getField("e2"), F.lit(2))
             .otherwise(F.lit(3)))
 
 
@@ -319,24 +338,23 @@ def _label(ordinal: F.Column) -> F.Column:
 def analysis_frame(summary: DataFrame) -> DataFrame:
     """Profitable rows (as stored) plus unit price, order size and unsold value."""
     clean = profitable_rows(summary)
-    edges = F.broadcast(_checked_edges(clean).select("e0", "e1", "e2", "e3"))
     qty = F.col("TotalPurchaseQuantity")
     unit = F.when(qty == 0, F.lit(None).cast("double")).otherwise(
         F.col("TotalPurchaseDollars").cast("double") / qty.cast("double"))
     unsold = ((qty - F.col("TotalSalesQuantity")).cast("decimal(20,0)")
               * F.col("PurchasePrice")).cast("decimal(38,2)")
-    return (clean.crossJoin(edges)
+    return (clean.withColumn("_e", _edges(clean))
             .withColumn("UnitPurchasePrice", unit)
-            .withColumn("OrderSize", _label(_bucket(qty.cast("double"))))
+            .withColumn("OrderSize", _label(_bucket(qty.cast("double"), F.col("_e"))))
             .withColumn("UnsoldInventory", unsold)
-            .drop("e0", "e1", "e2", "e3"))
+            .drop("_e"))
 
 
 def order_size_buckets(clean: DataFrame) -> DataFrame:
     """Tertile buckets of purchase quantity with edges and row counts."""
     edges = _checked_edges(clean)
-    counts = (clean.crossJoin(F.broadcast(edges.select("e1", "e2")))
-              .select(_bucket(F.col("TotalPurchaseQuantity").cast("double")).alias("ordinal"))
+    counts = (clean.withColumn("_e", _edges(clean))
+              .select(_bucket(F.col("TotalPurchaseQuantity").cast("double"), F.col("_e")).alias("ordinal"))
               .groupBy("ordinal").agg(F.count(F.lit(1)).alias("row_count")))
     return _bucket_table(edges).join(counts, "ordinal", "left").select(
         "OrderSize", "ordinal", "lower_edge", "upper_edge",
@@ -352,12 +370,12 @@ def _bucket_table(edges: DataFrame) -> DataFrame:
 
 
 def _with_unit_price(clean: DataFrame) -> DataFrame:
-    edges = F.broadcast(_checked_edges(clean).select("e1", "e2"))
     qty = F.col("TotalPurchaseQuantity")
     unit = F.when(qty == 0, F.lit(None).cast("double")).otherwise(
         F.col("TotalPurchaseDollars").cast("double") / qty.cast("double"))
-    return clean.crossJoin(edges).select(_bucket(qty.cast("double")).alias("ordinal"),
-                                         unit.alias("UnitPurchasePrice"))
+    return (clean.withColumn("_e", _edges(clean))
+            .select(_bucket(qty.cast("double"), F.col("_e")).alias("ordinal"),
+                    unit.alias("UnitPurchasePrice")))
 
 
 def bulk_unit_price(clean: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarmetrics import session as sess
-from cellarmetrics.operators import inference, profiling, quality, quantiles, reports
+from cellarmetrics.operators import inference, profiling, quality, reports
 from cellarmetrics.operators import summary as summ
 from cellarmetrics.operators import validation
 from cellarmetrics.sources import csv_files, landing
@@ -237,13 +237,7 @@ def analysis_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_quantile_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir)
-    bp = reports.brand_performance(clean)
-    a = quantiles.approx_quantiles(bp, "TotalSalesDollars", {"brand_sales_q15": 0.15}).drop("n")
-    b = quantiles.approx_quantiles(bp, "ProfitMargin", {"brand_margin_q85": 0.85}).drop("n")
-    c = quantiles.approx_quantiles(clean, "TotalSalesDollars",
-                                   {"row_sales_q25": 0.25, "row_sales_q75": 0.75}).drop("n")
-    return a.crossJoin(b).crossJoin(c)
+    return reports.approx_thresholds(_clean(spark, tables_dir))
 
 
 # --- profiling and inference -------------------------------------------------
