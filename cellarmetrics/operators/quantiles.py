@@ -31,12 +31,20 @@ DEFAULT_BUCKETS = 64
 DEFAULT_ACCURACY = 10000
 
 
-def _keyed(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add a constant key when there are no group columns, so every step can
-    join on a key; a one-row key table is all that ever gets broadcast."""
-    if by:
-        return df, list(by)
-    return df.withColumn("_all", F.lit(0)), ["_all"]
+def _attach(large: DataFrame, small: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
+    """Give every row of ``large`` the columns of its group's row in
+    ``small`` (one row per group).
+
+    Grouped: an equi-join on the group keys (``small`` broadcast when the
+    groups are few).  Global: ``small`` has one row and is attached as a
+    scalar subquery, so there is no join at all.
+    """
+    if keys:
+        return large.join(F.broadcast(small) if broadcast else small, keys)
+    cols = small.columns
+    row = small.select(F.struct(*cols)).scalar()
+    return large.withColumn("_row", row).select("*", *[F.col(f"_row.{c}").alias(c) for c in cols]) \
+        .drop("_row")
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
@@ -52,13 +60,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
 
     ``few_groups`` states that ``by`` takes a small, known set of values
     (column names, cohorts, order sizes): the per-group tables (edges,
-    bucket offsets, wanted ranks; at most ``buckets`` rows per group) are
-    then broadcast, so no group's values are gathered by a shuffle join.
-    With many groups, adaptive execution decides from measured sizes.
+    wanted ranks; a few rows per group) are then broadcast, so no group's
+    values are gathered by a shuffle join.  With many groups, adaptive
+    execution decides from measured sizes.
     """
-    small = F.broadcast if few_groups else (lambda d: d)
-    base, keys = _keyed(df.select(*by, F.col(value).cast("double").alias("v")), by)
-    counts = (base.where(F.col("v").isNotNull())
+    keys = list(by)
+    names = list(probs)
+    counts = (df.select(*keys, F.col(value).cast("double").alias("v"))
+              .where(F.col("v").isNotNull())
               .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
     grid = [i / buckets for i in range(1, buckets)]
     stats = counts.groupBy(*keys).agg(
@@ -66,37 +75,40 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         F.percentile_approx("v", grid, accuracy).alias("edges"))
 
     # Bucket of a value: how many edges lie strictly below it (monotone in v).
-    tagged = (counts.join(small(stats.select(*keys, "edges")), keys)
+    tagged = (_attach(counts, stats.select(*keys, "edges"), keys, few_groups)
               .withColumn("b", F.size(F.filter("edges", lambda e: e < F.col("v"))))
               .drop("edges"))
+    in_bucket = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (tagged.withColumn("last", F.sum("c").over(in_bucket) - F.lit(1))
+              .withColumn("first", F.col("last") - F.col("c") + F.lit(1)))
+    # Starting rank of each bucket: at most ``buckets`` rows per group.
     bucket_totals = tagged.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
     offsets = bucket_totals.withColumn(
         "start", F.sum("bc").over(Window.partitionBy(*keys).orderBy("b")
                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         - F.col("bc"))
-    in_bucket = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (tagged.withColumn("last", F.sum("c").over(in_bucket) - F.lit(1))
-              .withColumn("first", F.col("last") - F.col("c") + F.lit(1)))
 
-    # Wanted ranks: floor(h) and floor(h)+1 (capped at n-1) for every prob.
-    names = list(probs)
+    # Wanted ranks per group: floor(h) and floor(h)+1 (capped at n-1).
+    h = (F.col("n") - F.lit(1)).cast("double") * F.col("p.q")
     wanted = stats.select(*keys, "n", F.explode(F.array(*[
         F.struct(F.lit(name).alias("name"), F.lit(float(q)).alias("q")) for name, q in probs.items()
-    ])).alias("p"))
-    h = (F.col("n") - F.lit(1)).cast("double") * F.col("p.q")
-    wanted = wanted.select(*keys, "n", F.col("p.name").alias("name"), h.alias("h"))
+    ])).alias("p")).select(*keys, "n", F.col("p.name").alias("name"), h.alias("h"))
     wanted = wanted.select(*keys, "n", "name", "h",
                            F.explode(F.array(F.lit(0), F.lit(1))).alias("side"))
     wanted = wanted.withColumn(
         "rank", F.least(F.floor("h").cast("bigint") + F.col("side"), F.col("n") - F.lit(1)))
-    # Which bucket holds the rank: small x small join on the key.
-    located = (wanted.join(offsets, keys)
-               .where((F.col("rank") >= F.col("start"))
-                      & (F.col("rank") < F.col("start") + F.col("bc")))
-               .select(*keys, "n", "name", "h", "side", "rank", F.col("b"),
-                       (F.col("rank") - F.col("start")).alias("local")))
-    picked = (ranked.select(*keys, "b", "v", "first", "last").join(small(located), keys + ["b"])
+    wanted_list = wanted.groupBy(*keys).agg(
+        F.collect_list(F.struct("n", "name", "h", "side", "rank")).alias("wanted"))
+    # The bucket holding each wanted rank; the list per group is 2 x len(probs).
+    located = (_attach(offsets, wanted_list, keys, few_groups)
+               .select(*keys, "b", "start", "bc", F.explode("wanted").alias("w"))
+               .where((F.col("w.rank") >= F.col("start"))
+                      & (F.col("w.rank") < F.col("start") + F.col("bc")))
+               .select(*keys, "b", "w.n", "w.name", "w.h", "w.side",
+                       (F.col("w.rank") - F.col("start")).alias("local")))
+    small_located = F.broadcast(located) if few_groups else located
+    picked = (ranked.select(*keys, "b", "v", "first", "last").join(small_located, keys + ["b"])
               .where((F.col("local") >= F.col("first")) & (F.col("local") <= F.col("last"))))
     per_prob = picked.groupBy(*keys, "n", "name").agg(
         F.max(F.when(F.col("side") == 0, F.col("v"))).alias("lo"),
@@ -106,8 +118,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     per_prob = per_prob.withColumn("q", F.col("lo") + frac * (F.col("hi") - F.col("lo")))
     wide = per_prob.groupBy(*keys, "n").agg(
         *[F.max(F.when(F.col("name") == name, F.col("q"))).alias(name) for name in names])
-    if by:
-        return wide.select(*by, F.col("n").cast("bigint").alias("n"), *names)
+    if keys:
+        return wide.select(*keys, F.col("n").cast("bigint").alias("n"), *names)
     # Global: always one row, NULL quantiles when there were no values.
     return wide.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"),
                     *[F.max(name).alias(name) for name in names])

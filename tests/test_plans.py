@@ -37,3 +37,19 @@ def test_aggregations_combine_before_shuffle(summary_plan):
 def test_reports_use_take_ordered_for_top_k(spark, sf001):
     plan = _plan(reports.top_brands_by_sales(reports.profitable_rows(jobs.build_summary(spark, sf001))))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_report_plans_have_no_cartesian_products(spark, sf001):
+    from cellarmetrics.operators import inference, profiling
+    summary = jobs.materialized_summary(spark, sf001)
+    clean = reports.profitable_rows(summary)
+    frames = [reports.purchase_contribution(clean), reports.opportunity_brands(clean),
+              reports.promotion_candidates_report(clean), reports.analysis_frame(summary),
+              reports.bulk_pricing_report(clean), reports.quantile_thresholds(clean),
+              inference.cohort_margin_comparison(clean), inference.cohort_density_histogram(clean),
+              profiling.numeric_box_stats(summary), profiling.correlation_matrix(clean),
+              reports.ranked_by_purchases(summary)]
+    for df in frames:
+        plan = _plan(df)
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, node
