@@ -79,3 +79,37 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{folder}/{table}")
+
+
+# --- table sets ----------------------------------------------------------------
+# A set of named tables (raw tables of a landing root, plus a summary) is
+# published as one manifest file mapping each table name to its folder.
+# Replacing the manifest is the only step that changes what readers see.
+
+MANIFEST = "_TABLES"
+
+
+def current_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Table name -> folder of the published set under ``root``."""
+    text = read_text(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if not text:
+        return {}
+    out = {}
+    for line in text.splitlines():
+        if line.strip():
+            name, folder = line.split("\t", 1)
+            out[name] = folder
+    return out
+
+
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
+    """Publish ``tables`` (name -> folder) as the current set under ``root``."""
+    body = "\n".join(f"{name}\t{folder}" for name, folder in sorted(tables.items()))
+    write_text(spark, f"{root.rstrip('/')}/{MANIFEST}", body + "\n")
+
+
+def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    tables = current_tables(spark, root)
+    if table not in tables:
+        raise FileNotFoundError(f"table {table} is not published under {root}")
+    return spark.read.parquet(tables[table])
