@@ -135,7 +135,10 @@ def late_line_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         business = lenient_date(LATENESS_DATES[name])
-        days = F.datediff(F.to_date(F.col("landed_at")), business)
+        # UTC calendar day of arrival from epoch microseconds, so the result
+        # does not depend on the session time zone.
+        landed_day = F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000))
+        days = landed_day - F.unix_date(business)
         parts.append(df.select(F.lit(name).alias("source_table"), days.alias("days_late"))
                      .where(F.col("days_late").isNotNull()))
     out = parts[0]
