@@ -311,16 +311,19 @@ def order_size_edges(clean: DataFrame) -> DataFrame:
     return q.withColumn("duplicate_edges", F.coalesce(dup, F.lit(False)))
 
 
-def _checked_edges(clean: DataFrame) -> DataFrame:
-    """Edges with a run-time check: coinciding edges fail the job."""
+def checked_edges(clean: DataFrame) -> DataFrame:
+    """One row of edges e0..e3 with a run-time check: coinciding edges fail
+    the job.  Callers running several order-size reports can compute it once
+    and pass it as ``edges``."""
     edges = order_size_edges(clean)
     return edges.withColumn("e1", F.when(~F.col("duplicate_edges"), F.col("e1")).otherwise(
-        F.raise_error(F.lit("order size tertile edges are not unique")).cast("double")))
+        F.raise_error(F.lit("order size tertile edges are not unique")).cast("double"))) \
+        .select("e0", "e1", "e2", "e3")
 
 
-def _edges(clean: DataFrame) -> F.Column:
+def _edges(clean: DataFrame, edges: DataFrame | None = None) -> F.Column:
     """The checked edges as a struct scalar (e0..e3)."""
-    return scalar_row(_checked_edges(clean).select("e0", "e1", "e2", "e3"))
+    return scalar_row(edges if edges is not None else checked_edges(clean))
 
 
 def _bucket(x: F.Column, edges: F.Column) -> F.Column:
@@ -335,7 +338,7 @@ def _label(ordinal: F.Column) -> F.Column:
     return F.element_at(F.array(*[F.lit(v) for v in ORDER_SIZE_LABELS]), ordinal)
 
 
-def analysis_frame(summary: DataFrame) -> DataFrame:
+def analysis_frame(summary: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Profitable rows (as stored) plus unit price, order size and unsold value."""
     clean = profitable_rows(summary)
     qty = F.col("TotalPurchaseQuantity")
@@ -343,17 +346,17 @@ def analysis_frame(summary: DataFrame) -> DataFrame:
         F.col("TotalPurchaseDollars").cast("double") / qty.cast("double"))
     unsold = ((qty - F.col("TotalSalesQuantity")).cast("decimal(20,0)")
               * F.col("PurchasePrice")).cast("decimal(38,2)")
-    return (clean.withColumn("_e", _edges(clean))
+    return (clean.withColumn("_e", _edges(clean, edges))
             .withColumn("UnitPurchasePrice", unit)
             .withColumn("OrderSize", _label(_bucket(qty.cast("double"), F.col("_e"))))
             .withColumn("UnsoldInventory", unsold)
             .drop("_e"))
 
 
-def order_size_buckets(clean: DataFrame) -> DataFrame:
+def order_size_buckets(clean: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Tertile buckets of purchase quantity with edges and row counts."""
-    edges = _checked_edges(clean)
-    counts = (clean.withColumn("_e", _edges(clean))
+    edges = edges if edges is not None else checked_edges(clean)
+    counts = (clean.withColumn("_e", _edges(clean, edges))
               .select(_bucket(F.col("TotalPurchaseQuantity").cast("double"), F.col("_e")).alias("ordinal"))
               .groupBy("ordinal").agg(F.count(F.lit(1)).alias("row_count")))
     return _bucket_table(edges).join(counts, "ordinal", "left").select(
@@ -369,18 +372,18 @@ def _bucket_table(edges: DataFrame) -> DataFrame:
           for i, label in enumerate(ORDER_SIZE_LABELS)])).alias("b")).select("b.*")
 
 
-def _with_unit_price(clean: DataFrame) -> DataFrame:
+def _with_unit_price(clean: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     qty = F.col("TotalPurchaseQuantity")
     unit = F.when(qty == 0, F.lit(None).cast("double")).otherwise(
         F.col("TotalPurchaseDollars").cast("double") / qty.cast("double"))
-    return (clean.withColumn("_e", _edges(clean))
+    return (clean.withColumn("_e", _edges(clean, edges))
             .select(_bucket(qty.cast("double"), F.col("_e")).alias("ordinal"),
                     unit.alias("UnitPurchasePrice")))
 
 
-def bulk_unit_price(clean: DataFrame) -> DataFrame:
+def bulk_unit_price(clean: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Mean unit purchase price per order size; empty buckets listed."""
-    priced = _with_unit_price(clean)
+    priced = _with_unit_price(clean, edges)
     means = priced.groupBy("ordinal").agg(F.avg("UnitPurchasePrice").alias("UnitPurchasePrice"))
     labels = clean.sparkSession.createDataFrame(
         [(label, i + 1) for i, label in enumerate(ORDER_SIZE_LABELS)], "OrderSize string, ordinal int")
@@ -388,13 +391,13 @@ def bulk_unit_price(clean: DataFrame) -> DataFrame:
             .select("OrderSize", "UnitPurchasePrice"))
 
 
-def bulk_pricing_report(clean: DataFrame) -> DataFrame:
+def bulk_pricing_report(clean: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Per order size: edges, rows, mean and median unit purchase price."""
-    priced = _with_unit_price(clean)
+    priced = _with_unit_price(clean, edges)
     stats = priced.groupBy("ordinal").agg(F.avg("UnitPurchasePrice").alias("mean_unit_price"))
     medians = exact_quantiles(priced, "UnitPurchasePrice", {"median_unit_price": 0.5},
                               by=["ordinal"]).drop("n")
-    buckets = order_size_buckets(clean)
+    buckets = order_size_buckets(clean, edges)
     return (buckets.join(stats, "ordinal", "left").join(medians, "ordinal", "left")
             .select("OrderSize", "ordinal", "lower_edge", "upper_edge", "row_count",
                     "mean_unit_price", "median_unit_price"))

@@ -21,8 +21,9 @@ from cellarmetrics.sources.store import new_run_folder, publish, replace_table
 log = logging.getLogger(__name__)
 
 
-def analysis_outputs(summary: DataFrame) -> dict[str, DataFrame]:
-    """Every output of the analysis as a lazy DataFrame over ``summary``."""
+def analysis_outputs(summary: DataFrame, edges: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every output of the analysis as a lazy DataFrame over ``summary``;
+    ``edges`` are the order-size tertile edges if already computed."""
     clean = reports.profitable_rows(summary)
     return {
         "describe_numeric": profiling.describe_numeric(summary),
@@ -38,9 +39,9 @@ def analysis_outputs(summary: DataFrame) -> dict[str, DataFrame]:
         "top_brands_by_sales": reports.top_brands_by_sales(clean),
         "dollar_formatted_report": reports.dollar_formatted_report(clean),
         "purchase_concentration_report": reports.purchase_concentration_report(clean),
-        "bulk_pricing_report": reports.bulk_pricing_report(clean),
+        "bulk_pricing_report": reports.bulk_pricing_report(clean, edges),
         "box_stats_by_order_size": profiling.box_stats(
-            reports.analysis_frame(summary).selectExpr("OrderSize", "UnitPurchasePrice AS value"),
+            reports.analysis_frame(summary, edges).selectExpr("OrderSize", "UnitPurchasePrice AS value"),
             by=["OrderSize"]),
         "slow_moving_vendors": reports.slow_moving_vendors(clean),
         "total_unsold_capital": reports.total_unsold_capital(clean),
@@ -54,6 +55,8 @@ def run_analysis(spark: SparkSession, tables_dir: str, out_root: str,
                  parallel_jobs: int = 4) -> DataFrame:
     """Write every analysis output under a new run folder of ``out_root``."""
     summary = jobs.materialized_summary(spark, tables_dir)
+    sess.checkpoint_dir(spark)
+    edges = reports.checked_edges(reports.profitable_rows(summary)).checkpoint(eager=True)
     run = new_run_folder(out_root)
 
     def write(item):
@@ -66,7 +69,7 @@ def run_analysis(spark: SparkSession, tables_dir: str, out_root: str,
     # The outputs are independent Spark jobs over the stored summary;
     # submitting them from a few threads lets the scheduler overlap them.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        written = list(pool.map(write, analysis_outputs(summary).items()))
+        written = list(pool.map(write, analysis_outputs(summary, edges).items()))
     exported = jobs.export_summary(summary, f"{run}/final_summary_csv")
     written.append(("final_summary_csv", f"{run}/final_summary_csv", exported.count()))
     publish(spark, out_root, run)

@@ -199,8 +199,8 @@ def summary_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports -----------------------------------------------------------------
 
-def _exact_report(fn):
-    """Reports that need the stored decimal values (no double conversion)."""
+def _on_profitable_rows(fn):
+    """A job running ``fn`` over the profitable rows of the stored summary."""
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(_clean(spark, tables_dir))
     job.__doc__ = fn.__doc__
@@ -208,28 +208,41 @@ def _exact_report(fn):
     return job
 
 
-brand_performance = _exact_report(reports.brand_performance)
-vendor_performance = _exact_report(reports.vendor_performance)
-purchase_contribution = _exact_report(reports.purchase_contribution)
-top_vendor_share = _exact_report(reports.top_vendor_share)
-quantile_thresholds = _exact_report(reports.quantile_thresholds)
-opportunity_brands = _exact_report(reports.opportunity_brands)
-low_sales_brands = _exact_report(reports.low_sales_brands)
-promotion_candidates_report = _exact_report(reports.promotion_candidates_report)
-top_categories = _exact_report(reports.top_categories)
-top_vendors_by_sales = _exact_report(reports.top_vendors_by_sales)
-top_brands_by_sales = _exact_report(reports.top_brands_by_sales)
-top_vendor_scorecard = _exact_report(reports.top_vendor_scorecard)
-pareto_cumulative = _exact_report(reports.pareto_cumulative)
-top_vendors_with_other = _exact_report(reports.top_vendors_with_other)
-purchase_concentration_report = _exact_report(reports.purchase_concentration_report)
-dollar_formatted_report = _exact_report(reports.dollar_formatted_report)
-slow_moving_vendors = _exact_report(reports.slow_moving_vendors)
-order_size_buckets = _exact_report(reports.order_size_buckets)
-bulk_unit_price = _exact_report(reports.bulk_unit_price)
-bulk_pricing_report = _exact_report(reports.bulk_pricing_report)
-total_unsold_capital = _exact_report(reports.total_unsold_capital)
-unsold_capital_by_vendor = _exact_report(reports.unsold_capital_by_vendor)
+def _with_edges(fn):
+    """An order-size job: the tertile edges (one row, an exact-quantile job)
+    are computed once and checkpointed, then shared by every step."""
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        clean = _clean(spark, tables_dir)
+        sess.checkpoint_dir(spark)
+        edges = reports.checked_edges(clean).checkpoint(eager=True)
+        return fn(clean, edges)
+    job.__doc__ = fn.__doc__
+    job.__name__ = fn.__name__
+    return job
+
+
+brand_performance = _on_profitable_rows(reports.brand_performance)
+vendor_performance = _on_profitable_rows(reports.vendor_performance)
+purchase_contribution = _on_profitable_rows(reports.purchase_contribution)
+top_vendor_share = _on_profitable_rows(reports.top_vendor_share)
+quantile_thresholds = _on_profitable_rows(reports.quantile_thresholds)
+opportunity_brands = _on_profitable_rows(reports.opportunity_brands)
+low_sales_brands = _on_profitable_rows(reports.low_sales_brands)
+promotion_candidates_report = _on_profitable_rows(reports.promotion_candidates_report)
+top_categories = _on_profitable_rows(reports.top_categories)
+top_vendors_by_sales = _on_profitable_rows(reports.top_vendors_by_sales)
+top_brands_by_sales = _on_profitable_rows(reports.top_brands_by_sales)
+top_vendor_scorecard = _on_profitable_rows(reports.top_vendor_scorecard)
+pareto_cumulative = _on_profitable_rows(reports.pareto_cumulative)
+top_vendors_with_other = _on_profitable_rows(reports.top_vendors_with_other)
+purchase_concentration_report = _on_profitable_rows(reports.purchase_concentration_report)
+dollar_formatted_report = _on_profitable_rows(reports.dollar_formatted_report)
+slow_moving_vendors = _on_profitable_rows(reports.slow_moving_vendors)
+order_size_buckets = _with_edges(reports.order_size_buckets)
+bulk_unit_price = _with_edges(reports.bulk_unit_price)
+bulk_pricing_report = _with_edges(reports.bulk_pricing_report)
+total_unsold_capital = _on_profitable_rows(reports.total_unsold_capital)
+unsold_capital_by_vendor = _on_profitable_rows(reports.unsold_capital_by_vendor)
 
 
 def analysis_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +273,10 @@ def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def box_stats_by_order_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = reports.analysis_frame(materialized_summary(spark, tables_dir))
+    summary = materialized_summary(spark, tables_dir)
+    sess.checkpoint_dir(spark)
+    edges = reports.checked_edges(reports.profitable_rows(summary)).checkpoint(eager=True)
+    frame = reports.analysis_frame(summary, edges)
     # Box statistics read their input three times (quartiles, whiskers,
     # outliers); a reliable checkpoint keeps the bucketing from being redone.
     sess.checkpoint_dir(spark)
@@ -277,11 +293,11 @@ def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inference.density_curves(s, reports.profitable_rows(s))
 
 
-sales_cohorts = _exact_report(inference.sales_cohorts)
-cohort_density_histogram = _exact_report(inference.cohort_density_histogram)
-margin_confidence_interval = _exact_report(inference.margin_confidence_interval)
-welch_t_test = _exact_report(inference.welch_t_test)
-cohort_margin_comparison = _exact_report(inference.cohort_margin_comparison)
+sales_cohorts = _on_profitable_rows(inference.sales_cohorts)
+cohort_density_histogram = _on_profitable_rows(inference.cohort_density_histogram)
+margin_confidence_interval = _on_profitable_rows(inference.margin_confidence_interval)
+welch_t_test = _on_profitable_rows(inference.welch_t_test)
+cohort_margin_comparison = _on_profitable_rows(inference.cohort_margin_comparison)
 
 
 # --- landing files -----------------------------------------------------------
