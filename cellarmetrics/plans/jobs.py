@@ -91,16 +91,19 @@ def vendor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight charged per vendor number (cent-rounded per invoice, summed)."""
     f = summ.freight_summary(_raw(spark, tables_dir).invoices)
     return f.select("VendorNumber", f.FreightCost.cast("decimal(28,2)").alias("FreightCost"))
 
 
 def purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase totals per summary group, after the exact-text price-list join."""
     t = _raw(spark, tables_dir)
     return summ.purchase_summary(t.purchases, t.price_list)
 
 
 def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales totals per (vendor, brand) from the raw sales lines."""
     s = summ.sales_summary(_raw(spark, tables_dir).sales)
     return s.select("VendorNumber", "Brand", "TotalSalesQuantity",
                     *[s[c].cast("decimal(28,2)").alias(c)
@@ -116,25 +119,30 @@ def _store_typed(spark: SparkSession, name: str, typed: DataFrame, rejects: Data
 
 
 def typed_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store typed purchase lines and their quarantine; return the typed table."""
     typed, rejects = validation.type_purchase_lines(_raw(spark, tables_dir).purchases)
     return _store_typed(spark, PURCHASE_LINES, typed, rejects)
 
 
 def typed_retail_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store typed sales lines and their quarantine; return the typed table."""
     typed, rejects = validation.type_retail_sales(_raw(spark, tables_dir).sales)
     return _store_typed(spark, RETAIL_SALES, typed, rejects)
 
 
 def typed_vendor_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store typed invoices and their quarantine; return the typed table."""
     typed, rejects = validation.type_vendor_invoices(_raw(spark, tables_dir).invoices)
     return _store_typed(spark, VENDOR_INVOICES, typed, rejects)
 
 
 def typed_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price-list row typed, keyed by its raw brand text."""
     return validation.type_price_list(_raw(spark, tables_dir).price_list)
 
 
 def validation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows the summary drops, counted per table and first failing rule."""
     t = _raw(spark, tables_dir)
     return validation.validation_rejects(t.purchases, t.price_list, t.sales, t.invoices)
 
@@ -142,42 +150,51 @@ def validation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def unlisted_purchase_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid purchase brand texts that no price-list row matches."""
     t = _raw(spark, tables_dir)
     return quality.unlisted_purchase_brands(t.purchases, t.price_list)
 
 
 def duplicate_price_list_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand texts listed more than once in the price list."""
     return quality.duplicate_price_list_brands(_raw(spark, tables_dir).price_list)
 
 
 def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales pairs that match no summary row and so are lost from it."""
     t = _raw(spark, tables_dir)
     return quality.orphan_sales(materialized_summary(spark, tables_dir), summ.sales_summary(t.sales))
 
 
 def multi_price_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor-brand pairs with several summary rows, each repeating its sales."""
     return quality.multi_price_products(materialized_summary(spark, tables_dir))
 
 
 def vendor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor numbers seen under more than one trimmed name."""
     return quality.vendor_name_variants(_raw(spark, tables_dir).purchases)
 
 
 def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary rows bought but never sold."""
     return quality.unsold_products(materialized_summary(spark, tables_dir))
 
 
 def freight_overcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor: true freight against freight repeated on its summary rows."""
     return quality.freight_overcount(materialized_summary(spark, tables_dir))
 
 
 def repeated_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeats per raw table, ignoring arrival time."""
     t = _raw(spark, tables_dir)
     return quality.repeated_raw_lines({PURCHASE_LINES: t.purchases, RETAIL_SALES: t.sales,
                                        VENDOR_INVOICES: t.invoices, PRICE_LIST: t.price_list})
 
 
 def late_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per table and number of days they landed after their business date."""
     t = _raw(spark, tables_dir)
     return quality.late_line_counts({RETAIL_SALES: t.sales, PURCHASE_LINES: t.purchases,
                                      VENDOR_INVOICES: t.invoices})
@@ -186,14 +203,17 @@ def late_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- summary views -----------------------------------------------------------
 
 def profitable_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary rows every report analyses (profit, margin, units sold > 0)."""
     return reports.profitable_rows(materialized_summary(spark, tables_dir))
 
 
 def summary_by_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole summary with its rank by purchase dollars."""
     return reports.ranked_by_purchases(materialized_summary(spark, tables_dir))
 
 
 def summary_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten summary rows by purchase dollars."""
     return reports.summary_preview(materialized_summary(spark, tables_dir))
 
 
@@ -246,33 +266,40 @@ unsold_capital_by_vendor = _on_profitable_rows(reports.unsold_capital_by_vendor)
 
 
 def analysis_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profitable rows with unit price, order-size bucket and unsold value."""
     return reports.analysis_frame(materialized_summary(spark, tables_dir))
 
 
 def approx_quantile_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four report thresholds from approximate quantiles."""
     return reports.approx_thresholds(_clean(spark, tables_dir))
 
 
 # --- profiling and inference -------------------------------------------------
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of each numeric column."""
     return profiling.describe_numeric(materialized_summary(spark, tables_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column profile with approximate quartiles."""
     return profiling.describe_numeric(materialized_summary(spark, tables_dir), approximate=True)
 
 
 def numeric_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty-bin histograms of each numeric column, whole summary and profitable rows."""
     s = materialized_summary(spark, tables_dir)
     return profiling.numeric_histograms(s, reports.profitable_rows(s))
 
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of each numeric column."""
     return profiling.numeric_box_stats(materialized_summary(spark, tables_dir))
 
 
 def box_stats_by_order_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics of unit purchase price per order-size bucket."""
     summary = materialized_summary(spark, tables_dir)
     sess.checkpoint_dir(spark)
     edges = reports.checked_edges(reports.profitable_rows(summary)).checkpoint(eager=True)
@@ -285,10 +312,12 @@ def box_stats_by_order_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns (profitable rows)."""
     return profiling.correlation_matrix(_clean(spark, tables_dir))
 
 
 def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian density curves per numeric column and per cohort's margins."""
     s = materialized_summary(spark, tables_dir)
     return inference.density_curves(s, reports.profitable_rows(s))
 
@@ -303,14 +332,17 @@ cohort_margin_comparison = _on_profitable_rows(inference.cohort_margin_compariso
 # --- landing files -----------------------------------------------------------
 
 def landing_files_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed file feeds each table when loading data/ and logs/ directly."""
     return landing.files_direct(read_table(spark, tables_dir, LANDED_FILES))
 
 
 def landing_files_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed file feeds each table when searching all of data/."""
     return landing.files_recursive(read_table(spark, tables_dir, LANDED_FILES))
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names each landed file's header gives, with collisions flagged."""
     return landing.header_columns(read_table(spark, tables_dir, LANDED_FILES))
 
 
@@ -325,5 +357,6 @@ def export_summary(summary: DataFrame, path: str, single_file: bool = False) ->
 
 
 def export_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the whole summary as a CSV folder and return it read back."""
     out = sess.fresh_run_dir(spark, "export") + "/final_summary_csv"
     return export_summary(materialized_summary(spark, tables_dir), out)
