@@ -297,10 +297,6 @@ def promotion_candidates_report(clean: DataFrame, limit: float = LOW_SALES_LIMIT
 # ---------------------------------------------------------------------------
 # Order sizes, unit prices and unsold stock.
 
-class DuplicateEdgesError(ValueError):
-    """Tertile edges coincide, so order-size buckets are not defined."""
-
-
 def order_size_edges(clean: DataFrame) -> DataFrame:
     """One row: min, tertiles and max of purchase quantity, and whether any
     two edges coincide."""

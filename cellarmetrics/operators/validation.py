@@ -17,8 +17,6 @@ BRAND_NOT_INTEGER = "brand_not_integer"
 PRICE_NOT_POSITIVE = "price_not_positive"
 BRAND_NOT_LISTED = "brand_not_listed"
 
-REJECT_COUNT_COLUMNS = ["source_table", "reason", "row_count"]
-
 
 def purchase_reject_reason():
     """First failing purchase-line rule (vendor, brand, price), or NULL."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -91,11 +90,3 @@ def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the work root for one run of a job."""
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tools can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

@@ -74,13 +74,6 @@ def current_folder(spark: SparkSession, root: str) -> str | None:
     return text.strip() if text else None
 
 
-def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    folder = current_folder(spark, root)
-    if folder is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{folder}/{table}")
-
-
 # --- table sets ----------------------------------------------------------------
 # A set of named tables (raw tables of a landing root, plus a summary) is
 # published as one manifest file mapping each table name to its folder.
