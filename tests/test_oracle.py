@@ -89,3 +89,16 @@ def test_matches_reference_sql(spark, sf01, name):
 def test_smallest_tables(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001).collect(), duck(sf001).execute(sql).fetchall())
+
+
+def test_lateness_ignores_session_time_zone(spark, sf01):
+    from cellarmetrics.sources.raw_tables import RawTables
+    t = RawTables.load(spark, sf01)
+    frames = {"retail_sales": t.sales, "purchase_lines": t.purchases, "vendor_invoices": t.invoices}
+    utc = sorted(quality.late_line_counts(frames).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        shifted = sorted(quality.late_line_counts(frames).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
