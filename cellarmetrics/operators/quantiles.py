@@ -7,8 +7,9 @@ values v0..v(n-1): with h = (n-1)q, v[floor h] + (h - floor h)(v[floor h + 1]
 1. Equal values are combined first (value, multiplicity); a value repeated
    by a third of all rows is one row from here on.
 2. Approximate quantiles of the distinct values give ``buckets - 1`` edges
-   per group; each distinct value falls into the bucket of its value range.
-   Buckets hold about the same number of distinct values.
+   per group; each distinct value falls into the bucket of its value range
+   (binary search over the edges).  Buckets hold about the same number of
+   distinct values, so each window below sorts about 1/buckets of a group.
 3. Bucket totals (a few rows per group) give each bucket its starting rank;
    inside a bucket a running sum ranks the values.  Buckets are ranked in
    parallel, one window partition per (group, bucket).
@@ -27,10 +28,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 1024
+DEFAULT_ROWS_PER_BUCKET = 200_000
 DEFAULT_ACCURACY = 10000
 
 
+def edges_below(edges: str, value: str, size_bound: int) -> F.Column:
+    """Number of elements of the sorted array ``edges`` strictly below
+    ``value``: a binary search in a higher-order ``aggregate``, so a value
+    costs about log2(len) comparisons on the JVM.  ``size_bound`` is an
+    upper bound on the array length."""
+    steps = max(1, (size_bound + 1).bit_length())
+    mid = "CAST((acc.lo + acc.hi) div 2 AS INT)"
+    step = (f"CASE WHEN acc.lo >= acc.hi THEN acc "
+            f"WHEN element_at({edges}, {mid} + 1) < {value} "
+            f"THEN named_struct('lo', {mid} + 1, 'hi', acc.hi) "
+            f"ELSE named_struct('lo', acc.lo, 'hi', {mid}) END")
+    return F.expr(f"aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({edges})), "
+                  f"(acc, i) -> {step}, acc -> acc.lo)")
+
+
 def _attach(large: DataFrame, small: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
     """Give every row of ``large`` the columns of its group's row in
     ``small`` (one row per group).
@@ -49,7 +66,8 @@ def _attach(large: DataFrame, small: DataFrame, keys: list[str], broadcast: bool
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                     by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                    accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group that has at least one non-NULL value, with the
@@ -58,6 +76,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     For a global quantile (no ``by``) the result always has exactly one row,
     with NULL quantiles and n = 0 for an empty input.
 
+    Each group uses about (its distinct values / ``rows_per_bucket``)
+    buckets, at most ``buckets``: a small group is ranked in one window
+    partition, a huge one is spread over up to ``buckets`` of them.
+
     ``few_groups`` states that ``by`` takes a small, known set of values
     (column names, cohorts, order sizes): the per-group tables (edges,
     wanted ranks; a few rows per group) are then broadcast, so no group's
@@ -72,11 +94,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     grid = [i / buckets for i in range(1, buckets)]
     stats = counts.groupBy(*keys).agg(
         F.sum("c").alias("n"),
+        F.count(F.lit(1)).alias("distinct"),
         F.percentile_approx("v", grid, accuracy).alias("edges"))
+    # Keep every step-th edge so the group gets about distinct/rows_per_bucket buckets.
+    wanted_buckets = F.least(F.greatest(F.ceil(F.col("distinct") / F.lit(rows_per_bucket)), F.lit(1)),
+                             F.lit(buckets))
+    step = F.ceil(F.lit(buckets) / wanted_buckets)
+    stats = stats.withColumn("edges", F.filter("edges", lambda e, i: (i + 1) % step == 0))
 
     # Bucket of a value: how many edges lie strictly below it (monotone in v).
     tagged = (_attach(counts, stats.select(*keys, "edges"), keys, few_groups)
-              .withColumn("b", F.size(F.filter("edges", lambda e: e < F.col("v"))))
+              .withColumn("b", edges_below("edges", "v", buckets))
               .drop("edges"))
     in_bucket = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -38,7 +38,7 @@ def test_quantile_empty_input_is_null(spark):
 @given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60),
        st.sampled_from([0.0, 0.1, 0.25, 1 / 3, 0.5, 0.85, 1.0]))
 def test_quantile_matches_numpy(spark, values, q):
-    row = exact_quantiles(_values(spark, values), "value", {"q": q}, buckets=4).first()
+    row = exact_quantiles(_values(spark, values), "value", {"q": q}, buckets=4, rows_per_bucket=1).first()
     assert row.q == pytest.approx(float(np.quantile(np.array(values, float), q)), abs=1e-9)
 
 
@@ -47,7 +47,8 @@ def test_grouped_quantiles_with_a_hot_value(spark):
     rows = [("a", float(v)) for v in rng.normal(size=400)] + [("b", 3.0)] * 300 + \
            [("b", float(v)) for v in rng.normal(size=600)] + [("c", 1.0)]
     df = spark.createDataFrame(rows, "g string, value double")
-    got = {r.g: r for r in exact_quantiles(df, "value", {"q1": 0.25, "q3": 0.75}, by=["g"], buckets=8).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "value", {"q1": 0.25, "q3": 0.75}, by=["g"], buckets=8,
+                                           rows_per_bucket=20).collect()}
     for g in "abc":
         vals = np.array([v for k, v in rows if k == g])
         assert got[g].q1 == pytest.approx(np.quantile(vals, 0.25))
@@ -200,3 +201,15 @@ def test_cohort_density_integrates_to_one(spark):
         margins = np.array([m for s, m in zip(sales, [r[6] for r in rows])
                             if (s >= np.quantile(sales, 0.75) if cohort == "top" else s <= np.quantile(sales, 0.25))])
         assert len(rows_) == len(np.histogram_bin_edges(margins, bins="auto")) - 1
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 7, 10_000])
+def test_quantiles_do_not_depend_on_bucketing(spark, rows_per_bucket):
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.exponential(50, 700), 1)
+    vals[:250] = 12.5  # one value holds a third of the rows
+    df = _values(spark, list(vals))
+    probs = {"a": 0.0, "b": 0.1, "c": 1 / 3, "d": 0.5, "e": 0.9, "f": 1.0}
+    row = exact_quantiles(df, "value", probs, rows_per_bucket=rows_per_bucket).first()
+    for k, q in probs.items():
+        assert row[k] == pytest.approx(float(np.quantile(vals, q)), abs=1e-9)
