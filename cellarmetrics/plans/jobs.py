@@ -81,15 +81,26 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- summary and its parts --------------------------------------------------
 
-def vendor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the summary, store it as ``final_summary`` (replacing any earlier
-    one) and return the stored table."""
-    out = f"{sess.work_dir(spark)}/{SUMMARY_TABLE}"
-    stored = replace_table(build_summary(spark, tables_dir), out)
-    log.info("%s: wrote %d rows to %s", SUMMARY_TABLE, stored.count(), out)
+def store_summary(summary: DataFrame, root: str) -> DataFrame:
+    """Store ``summary`` as the current ``final_summary`` under ``root``.
+
+    The rows go to a fresh run folder that is published by replacing the
+    pointer file only after the write succeeded, so a rerun replaces (never
+    appends) and a stop mid-write leaves the previous summary current.
+    """
+    run = new_run_folder(root)
+    stored = replace_table(summary, f"{run}/{SUMMARY_TABLE}")
+    publish(summary.sparkSession, root, run)
+    log.info("%s: wrote %d rows to %s", SUMMARY_TABLE, stored.count(), run)
     return stored
 
 
+def vendor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the summary, store it as the current ``final_summary`` and
+    return the stored table."""
+    return store_summary(build_summary(spark, tables_dir), f"{sess.work_dir(spark)}/{SUMMARY_TABLE}")
+
+
 def vendor_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freight charged per vendor number (cent-rounded per invoice, summed)."""
     f = summ.freight_summary(_raw(spark, tables_dir).invoices)

@@ -99,3 +99,15 @@ def test_numeric_projection_keeps_the_sixteen_measures(spark):
     from cellarmetrics.operators.profiling import numeric_projection
     out = numeric_projection(summ.vendor_summary(*_frames(spark)))
     assert out.columns == summ.NUMERIC_COLUMNS
+
+
+def test_store_summary_replaces_and_publishes(spark, tmp_path):
+    from cellarmetrics.plans.jobs import SUMMARY_TABLE, store_summary
+    from cellarmetrics.sources.store import current_folder
+    root = str(tmp_path / "summary")
+    first = store_summary(summ.vendor_summary(*_frames(spark)), root)
+    run1 = current_folder(spark, root)
+    second = store_summary(summ.vendor_summary(*_frames(spark)), root)
+    run2 = current_folder(spark, root)
+    assert run1 != run2 and first.count() == second.count() == 4
+    assert spark.read.parquet(f"{run2}/{SUMMARY_TABLE}").count() == 4
