@@ -104,22 +104,36 @@ def repeated_raw_lines(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: total rows, distinct rows (all columns but ``landed_at``)
     and the number of exact repeats.
 
-    Identical lines are combined map-side by the distinct aggregation, so a
-    line copied many times never becomes a large group.
+    Counting distinct rows by grouping on every column would shuffle whole
+    lines.  Instead each line is reduced to a 128-bit fingerprint (two
+    independent 64-bit hashes) and fingerprints are counted, shuffling 16
+    bytes per line.  Only lines whose fingerprint occurs more than once are
+    then grouped on their full content, so the result stays exact even if
+    two different lines shared a fingerprint.  Identical lines are combined
+    map-side at both steps, so a line copied many times never becomes a
+    large group.
     """
     parts = []
     for name, df in tables.items():
         cols = [c for c in df.columns if c != "landed_at"]
-        counted = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-                   .agg(F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")))
-        parts.append(counted.select(
-            F.lit(name).alias("source_table"),
-            F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-            F.col("distinct_rows").cast("bigint").alias("distinct_rows")))
+        lines = df.select(*cols).withColumn(
+            "_fp", F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b")))
+        fp_counts = lines.groupBy("_fp").agg(F.count(F.lit(1)).alias("n"))
+        total = fp_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"))
+        shared = fp_counts.where(F.col("n") > 1).select("_fp")
+        repeats = (lines.join(shared, "_fp", "left_semi")
+                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+                   .agg(F.coalesce(F.sum(F.col("n") - F.lit(1)), F.lit(0)).alias("repeated_rows")))
+        parts.append(total.select(F.lit(name).alias("source_table"),
+                                  F.col("total_rows").cast("bigint").alias("total_rows"),
+                                  F.lit(repeats.select("repeated_rows").scalar()).cast("bigint")
+                                  .alias("repeated_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("repeated_rows", (F.col("total_rows") - F.col("distinct_rows")).cast("bigint"))
+    return out.select("source_table", "total_rows",
+                      (F.col("total_rows") - F.col("repeated_rows")).cast("bigint").alias("distinct_rows"),
+                      "repeated_rows")
 
 
 LATENESS_DATES = {

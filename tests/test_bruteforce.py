@@ -117,3 +117,16 @@ def test_summary_matches_brute_force_with_a_hot_vendor(spark):
     expected = sorted(brute_force(purchases, prices, sales, invoices))
     assert len(got) == len(expected) > 0
     assert got == expected
+
+
+def test_repeated_lines_match_direct_counting(spark):
+    from cellarmetrics.operators.quality import repeated_raw_lines
+    rnd = random.Random(4)
+    # Made-up lines: NULL and '' differ, one line makes up a third of them.
+    rows = [(rnd.choice(["a", "b", None, ""]), rnd.choice(["1", "2", None]), rnd.choice(["x", "y"]))
+            for _ in range(600)] + [("hot", "1", "x")] * 300
+    df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string").repartition(5)
+    got = repeated_raw_lines({"t": df}).first()
+    assert (got.total_rows, got.distinct_rows, got.repeated_rows) == (900, len(set(rows)), 900 - len(set(rows)))
+    empty = repeated_raw_lines({"e": df.limit(0)}).first()
+    assert (empty.total_rows, empty.distinct_rows, empty.repeated_rows) == (0, 0, 0)
