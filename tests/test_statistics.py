@@ -213,3 +213,27 @@ def test_quantiles_do_not_depend_on_bucketing(spark, rows_per_bucket):
     row = exact_quantiles(df, "value", probs, rows_per_bucket=rows_per_bucket).first()
     for k, q in probs.items():
         assert row[k] == pytest.approx(float(np.quantile(vals, q)), abs=1e-9)
+
+
+def test_global_row_number_is_a_total_order(spark):
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(9)
+    rows = [(int(a), int(b), int(i)) for i, (a, b) in enumerate(zip(rng.integers(0, 20, 3000),
+                                                                     rng.integers(0, 3, 3000)))]
+    df = spark.createDataFrame(rows, "a int, b int, id int").repartition(7)
+    ranked = reports.global_row_number(df, [F.desc("a"), F.asc("b")]).collect()
+    assert sorted(r.rank_no for r in ranked) == list(range(1, len(rows) + 1))
+    by_rank = sorted(ranked, key=lambda r: r.rank_no)
+    keys = [(-r.a, r.b) for r in by_rank]
+    assert keys == sorted(keys)
+
+
+def test_many_groups_without_broadcast(spark):
+    rng = np.random.default_rng(13)
+    rows = [(f"g{int(g)}", float(v)) for g, v in zip(rng.integers(0, 40, 4000), rng.normal(size=4000))]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r.g: r.m for r in exact_quantiles(df, "value", {"m": 0.5}, by=["g"], few_groups=False,
+                                             rows_per_bucket=10).collect()}
+    for g in {k for k, _ in rows}:
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g] == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
