@@ -26,6 +26,7 @@ from cellarmetrics.session import checkpoint_dir
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 BLOCK = 2000
+PLACES = 64
 
 
 def word_count(text: Column) -> Column:
@@ -120,7 +121,11 @@ def mix(documents: DataFrame, key: str = "doc_id", source: str = "source", text:
     targets = source_targets(sizes.drop("units"), weights, most).join(
         sizes.select(F.col("source").alias("same"), "units"), F.col("source").eqNullSafe(F.col("same"))).drop("same")
     ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(1.0))
-    state = (units.join(targets.withColumnRenamed("source", "same"), F.col("source").eqNullSafe(F.col("same"))).drop("same")
+    # One source can hold a third of all units, so each target is met in several places.
+    spread = targets.withColumnRenamed("source", "same").withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    state = (units.withColumn("at", F.pmod(F.xxhash64("id"), F.lit(PLACES)).cast("int"))
+             .join(spread, F.col("source").eqNullSafe(F.col("same")) & (F.col("at") == F.col("place")))
+             .drop("same", "at", "place")
              .withColumn("copies", F.least(F.floor(ratio + 1e-12), F.lit(most)).cast("long"))
              .withColumn("chance", F.greatest(F.lit(0.0), ratio - F.col("copies"))))
     open_ = (F.col("chance") > 0) & (F.col("chance") < 1)
