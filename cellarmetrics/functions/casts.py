@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end; ``$`` would also match before a last line break.
 # Optional sign and ASCII digits only: '12.0', '1e3' and '' are not integers.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional fractional part (or a bare fraction).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Calendar day text as the loaders write it.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONEY_TYPE = "decimal(18,2)"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellarmetrics.functions.casts import lenient_date, lenient_int, lenient_money, strip_spaces
-from cellarmetrics.operators.summary import SALES_SUMMARY_SQL, VENDOR_SUMMARY_SQL
+from cellarmetrics.operators.summary import SALES_SUMMARY_SQL
 from cellarmetrics.operators.validation import sql_dec, sql_int
 
 
@@ -183,7 +183,7 @@ FROM price_list GROUP BY Brand HAVING COUNT(*) > 1
 """
 
 ORPHAN_SALES_SQL = f"""
-WITH s AS ({VENDOR_SUMMARY_SQL}), ss AS ({SALES_SUMMARY_SQL})
+WITH s AS (SELECT * FROM final_summary), ss AS ({SALES_SUMMARY_SQL})
 SELECT ss.VendorNumber, ss.Brand, ss.TotalSalesQuantity,
        ss.TotalSalesDollars::DECIMAL(28,2) AS TotalSalesDollars
 FROM ss WHERE NOT EXISTS (
@@ -191,7 +191,7 @@ FROM ss WHERE NOT EXISTS (
 """
 
 MULTI_PRICE_PRODUCTS_SQL = f"""
-WITH s AS ({VENDOR_SUMMARY_SQL})
+WITH s AS (SELECT * FROM final_summary)
 SELECT VendorNumber, Brand, COUNT(*)::BIGINT AS summary_rows,
        COUNT(DISTINCT PurchasePrice)::BIGINT AS distinct_purchase_prices,
        MAX(TotalSalesDollars)::DECIMAL(18,2) AS TotalSalesDollars,
@@ -210,14 +210,14 @@ WHERE VendorNumber IN (SELECT VendorNumber FROM n GROUP BY 1 HAVING COUNT(*) > 1
 """
 
 UNSOLD_PRODUCTS_SQL = f"""
-WITH s AS ({VENDOR_SUMMARY_SQL})
+WITH s AS (SELECT * FROM final_summary)
 SELECT VendorNumber, VendorName, Brand, Description, PurchasePrice, TotalPurchaseQuantity,
        TotalPurchaseDollars
 FROM s WHERE TotalSalesQuantity = 0
 """
 
 FREIGHT_OVERCOUNT_SQL = f"""
-WITH s AS ({VENDOR_SUMMARY_SQL})
+WITH s AS (SELECT * FROM final_summary)
 SELECT VendorNumber, MAX(FreightCost)::DECIMAL(18,2) AS FreightCost,
        COUNT(*)::BIGINT AS summary_rows, SUM(FreightCost)::DECIMAL(28,2) AS repeated_freight
 FROM s GROUP BY VendorNumber

@@ -8,9 +8,10 @@ exact decimals and converted to double once, as the Spark jobs do.
 from __future__ import annotations
 
 from cellarmetrics.operators.quantiles import quantile_sql
-from cellarmetrics.operators.summary import NUMERIC_COLUMNS, VENDOR_SUMMARY_SQL
+from cellarmetrics.operators.summary import NUMERIC_COLUMNS
 
-_S = f"s AS ({VENDOR_SUMMARY_SQL})"
+# The stored summary is a table of its own, as it is for the reports.
+_S = "s AS (SELECT * FROM final_summary)"
 _C = ("c AS (SELECT * FROM s WHERE GrossProfit > 0 AND ProfitMargin > 0 "
       "AND TotalSalesQuantity > 0)")
 _WITH = f"WITH {_S}, {_C}"

@@ -363,8 +363,10 @@ def export_summary(summary: DataFrame, path: str, single_file: bool = False) ->
     """Write the whole unfiltered summary as a CSV folder with a header and
     return it read back with the summary schema."""
     csv_files.write_csv(summary.select(*summ.SUMMARY_NAMES), path, single_file=single_file)
-    return (summary.sparkSession.read.schema(summ.SUMMARY_DDL)
-            .options(**csv_files.READ_OPTIONS).option("multiLine", "true").csv(path))
+    stored = (summary.sparkSession.read.schema(summ.SUMMARY_DDL)
+              .options(**csv_files.READ_OPTIONS).option("multiLine", "true").csv(path))
+    # Summary text is never NULL, but the reader takes an empty field for one.
+    return stored.fillna("", [name for name, kind in stored.dtypes if kind == "string"])
 
 
 def export_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,17 +30,20 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system, atomically:
-    the content goes to a temporary name that is then renamed over ``path``."""
+    """Write a small text file through the Hadoop file system, atomically: the
+    content goes to a temporary name that then replaces ``path`` in one step, so
+    a stop at any moment leaves the old file or the new one.  A failed rename raises."""
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    hadoop = jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(target), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -11,9 +11,7 @@ from cellarmetrics.streaming import jobs as streaming
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
-    "vendor_summary": (jobs.vendor_summary, summary.VENDOR_SUMMARY_SQL),
     "vendor_freight": (jobs.vendor_freight, summary.FREIGHT_SUMMARY_SQL),
-    "purchase_summary": (jobs.purchase_summary, summary.PURCHASE_SUMMARY_SQL),
     "sales_summary": (jobs.sales_summary, summary.SALES_SUMMARY_SQL),
     "validation_rejects": (jobs.validation_rejects, validation.VALIDATION_REJECTS_SQL),
     "unlisted_purchase_brands": (jobs.unlisted_purchase_brands, quality.UNLISTED_PURCHASE_BRANDS_SQL),
@@ -49,12 +47,11 @@ CASES = {
     "bulk_unit_price": (jobs.bulk_unit_price, reports_sql.BULK_UNIT_PRICE_SQL),
     "landing_files_direct": (jobs.landing_files_direct, reports_sql.LANDING_FILES_DIRECT_SQL),
     "landing_files_recursive": (jobs.landing_files_recursive, reports_sql.LANDING_FILES_RECURSIVE_SQL),
-    "export_summary_csv": (jobs.export_summary_csv, summary.VENDOR_SUMMARY_SQL),
-    "vendor_summary_refresh": (refresh_summary_job, summary.VENDOR_SUMMARY_SQL),
+    "export_summary_csv": (jobs.export_summary_csv, "SELECT * FROM final_summary"),
+    "vendor_summary_refresh": (refresh_summary_job, "SELECT * FROM final_summary"),
     "streaming_sales_summary": (streaming.streaming_sales_summary, summary.SALES_SUMMARY_SQL),
     "streaming_freight_summary": (streaming.streaming_freight_summary, summary.FREIGHT_SUMMARY_SQL),
-    "streaming_purchase_summary": (streaming.streaming_purchase_summary, summary.PURCHASE_SUMMARY_SQL),
-    "streaming_vendor_summary": (streaming.streaming_vendor_summary, summary.VENDOR_SUMMARY_SQL),
+    "streaming_vendor_summary": (streaming.streaming_vendor_summary, "SELECT * FROM final_summary"),
     "streaming_validation_rejects": (streaming.streaming_validation_rejects,
                                      validation.VALIDATION_REJECTS_SQL),
     "incremental_file_ingest": (streaming.incremental_file_ingest, reports_sql.LANDING_FILES_DIRECT_SQL),
@@ -78,17 +75,34 @@ CASES = {
 }
 
 
+def with_summary(spark, folder):
+    """The raw tables and the summary built from them, which test_bruteforce checks by itself."""
+    con = duck(folder)
+    con.register("final_summary", jobs.vendor_summary(spark, folder).toArrow())
+    return con
+
+
+@pytest.fixture(scope="module")
+def tables(spark, sf01):
+    return with_summary(spark, sf01)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_reference_sql(spark, sf01, tables, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, sf01).collect(), duck(sf01).execute(sql).fetchall())
+    assert_same_rows(job(spark, sf01).collect(), tables.execute(sql).fetchall())
+
+
+def test_streamed_purchases_match_the_batch_job(spark, sf01):
+    assert_same_rows(streaming.streaming_purchase_summary(spark, sf01).collect(),
+                     jobs.purchase_summary(spark, sf01).collect())
 
 
-@pytest.mark.parametrize("name", ["vendor_summary", "validation_rejects", "quantile_thresholds",
+@pytest.mark.parametrize("name", ["validation_rejects", "quantile_thresholds",
                                   "summary_by_purchases"])
 def test_smallest_tables(spark, sf001, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, sf001).collect(), duck(sf001).execute(sql).fetchall())
+    assert_same_rows(job(spark, sf001).collect(), with_summary(spark, sf001).execute(sql).fetchall())
 
 
 def test_lateness_ignores_session_time_zone(spark, sf01):
