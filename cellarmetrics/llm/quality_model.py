@@ -137,8 +137,10 @@ def fit(labelled: DataFrame, label: str, key: str = "doc_id", text: str = "text"
     Rows with a null label or text teach nothing."""
     rows = labelled.where(F.col(text).isNotNull()).select(key, text, F.col(label).cast("int").alias("label"))
     chosen, counts = bounded_sample(rows, "label", key, texts_per_label)
+    # Arrow keeps the lists as arrays, whatever the session uses for pandas.
     examples = (chosen.select("label", text)
-                .mapInArrow(_collect_features, "label int, buckets array<int>, times array<int>").toPandas())
+                .mapInArrow(_collect_features, "label int, buckets array<int>, times array<int>")
+                .toArrow().to_pandas())
     examples["first"] = examples.buckets.map(lambda buckets: zlib.crc32(buckets.tobytes()))
     examples = examples.sort_values(["label", "first"], ignore_index=True)
     return train(examples, counts.get(1, 0) / max(1, sum(counts.values())))
