@@ -2,19 +2,14 @@
 
 ``exact_quantiles`` gives the linearly interpolated quantile of the sorted
 values v0..v(n-1): with h = (n-1)q, v[floor h] + (h - floor h)(v[floor h + 1]
-- v[floor h]).  It is built so no single task ever holds a whole group:
+- v[floor h]).  No task ever holds a whole group, at any size:
 
 1. Equal values are combined first (value, multiplicity); a value repeated
    by a third of all rows is one row from here on.
-2. Approximate quantiles of the distinct values give ``buckets - 1`` edges
-   per group; each distinct value falls into the bucket of its value range
-   (binary search over the edges).  Buckets hold about the same number of
-   distinct values, so each window below sorts about 1/buckets of a group.
-3. Bucket totals (a few rows per group) give each bucket its starting rank;
-   inside a bucket a running sum ranks the values.  Buckets are ranked in
-   parallel, one window partition per (group, bucket).
-4. Each wanted rank is matched to the single bucket that holds it and then,
-   by an equi-join on (group, bucket), to its value.
+2. The distinct values are sorted by range partitions and stored once, so
+   their number of tasks is that of every other sort.
+3. The sizes of a group's partitions tell at which rank each one starts, and
+   so which of them hold the wanted ranks.  Only those are ranked.
 
 The approximate variant is Spark's ``percentile_approx`` for callers who
 accept a rank error of about n / accuracy.
@@ -28,129 +23,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_BUCKETS = 64
-DEFAULT_ROWS_PER_BUCKET = 200_000
+from cellarmetrics.session import checkpoint_dir
+
 DEFAULT_ACCURACY = 10000
 
 
-def edges_below(edges: str, value: str, size_bound: int) -> F.Column:
-    """Number of elements of the sorted array ``edges`` strictly below
-    ``value``: a binary search in a higher-order ``aggregate``, so a value
-    costs about log2(len) comparisons on the JVM.  ``size_bound`` is an
-    upper bound on the array length."""
-    steps = max(1, (size_bound + 1).bit_length())
-    mid = "CAST((acc.lo + acc.hi) div 2 AS INT)"
-    step = (f"CASE WHEN acc.lo >= acc.hi THEN acc "
-            f"WHEN element_at({edges}, {mid} + 1) < {value} "
-            f"THEN named_struct('lo', {mid} + 1, 'hi', acc.hi) "
-            f"ELSE named_struct('lo', acc.lo, 'hi', {mid}) END")
-    return F.expr(f"aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({edges})), "
-                  f"(acc, i) -> {step}, acc -> acc.lo)")
-
-
-def _attach(large: DataFrame, small: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
-    """Give every row of ``large`` the columns of its group's row in
-    ``small`` (one row per group).
-
-    Grouped: an equi-join on the group keys (``small`` broadcast when the
-    groups are few).  Global: ``small`` has one row and is attached as a
-    scalar subquery, so there is no join at all.
-    """
-    if keys:
-        return large.join(F.broadcast(small) if broadcast else small, keys)
-    cols = small.columns
-    row = small.select(F.struct(*cols)).scalar()
-    return large.withColumn("_row", row).select("*", *[F.col(f"_row.{c}").alias(c) for c in cols]) \
-        .drop("_row")
-
-
-def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
-                    by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                    accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group that has at least one non-NULL value, with the
     group columns, ``n`` (the count of non-NULL values) and one double column
-    per entry of ``probs`` (name -> probability).  NULL values are skipped.
-    For a global quantile (no ``by``) the result always has exactly one row,
-    with NULL quantiles and n = 0 for an empty input.
-
-    Each group uses about (its distinct values / ``rows_per_bucket``)
-    buckets, at most ``buckets``: a small group is ranked in one window
-    partition, a huge one is spread over up to ``buckets`` of them.
-
-    ``few_groups`` states that ``by`` takes a small, known set of values
-    (column names, cohorts, order sizes): the per-group tables (edges,
-    wanted ranks; a few rows per group) are then broadcast, so no group's
-    values are gathered by a shuffle join.  With many groups, adaptive
-    execution decides from measured sizes.
+    per entry of ``probs`` (name -> probability).  NULL values are skipped, and
+    so are rows with a NULL group column.  For a global quantile (no ``by``)
+    the result always has exactly one row, with NULL quantiles and n = 0 for
+    an empty input.
     """
     keys = list(by)
-    names = list(probs)
-    counts = (df.select(*keys, F.col(value).cast("double").alias("v"))
-              .where(F.col("v").isNotNull())
-              .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
-    grid = [i / buckets for i in range(1, buckets)]
-    stats = counts.groupBy(*keys).agg(
-        F.sum("c").alias("n"),
-        F.count(F.lit(1)).alias("distinct"),
-        F.percentile_approx("v", grid, accuracy).alias("edges"))
-    # Keep every step-th edge so the group gets about distinct/rows_per_bucket buckets.
-    wanted_buckets = F.least(F.greatest(F.ceil(F.col("distinct") / F.lit(rows_per_bucket)), F.lit(1)),
-                             F.lit(buckets))
-    step = F.ceil(F.lit(buckets) / wanted_buckets)
-    stats = stats.withColumn("edges", F.filter("edges", lambda e, i: (i + 1) % step == 0))
-
-    # Bucket of a value: how many edges lie strictly below it (monotone in v).
-    tagged = (_attach(counts, stats.select(*keys, "edges"), keys, few_groups)
-              .withColumn("b", edges_below("edges", "v", buckets))
-              .drop("edges"))
-    in_bucket = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (tagged.withColumn("last", F.sum("c").over(in_bucket) - F.lit(1))
-              .withColumn("first", F.col("last") - F.col("c") + F.lit(1)))
-    # Starting rank of each bucket: at most ``buckets`` rows per group.
-    bucket_totals = tagged.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
-    offsets = bucket_totals.withColumn(
-        "start", F.sum("bc").over(Window.partitionBy(*keys).orderBy("b")
-                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        - F.col("bc"))
-
-    # Wanted ranks per group: floor(h) and floor(h)+1 (capped at n-1).
-    h = (F.col("n") - F.lit(1)).cast("double") * F.col("p.q")
-    wanted = stats.select(*keys, "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.lit(float(q)).alias("q")) for name, q in probs.items()
-    ])).alias("p")).select(*keys, "n", F.col("p.name").alias("name"), h.alias("h"))
-    wanted = wanted.select(*keys, "n", "name", "h",
-                           F.explode(F.array(F.lit(0), F.lit(1))).alias("side"))
-    wanted = wanted.withColumn(
-        "rank", F.least(F.floor("h").cast("bigint") + F.col("side"), F.col("n") - F.lit(1)))
-    wanted_list = wanted.groupBy(*keys).agg(
-        F.collect_list(F.struct("n", "name", "h", "side", "rank")).alias("wanted"))
-    # The bucket holding each wanted rank; the list per group is 2 x len(probs).
-    located = (_attach(offsets, wanted_list, keys, few_groups)
-               .select(*keys, "b", "start", "bc", F.explode("wanted").alias("w"))
-               .where((F.col("w.rank") >= F.col("start"))
-                      & (F.col("w.rank") < F.col("start") + F.col("bc")))
-               .select(*keys, "b", "w.n", "w.name", "w.h", "w.side",
-                       (F.col("w.rank") - F.col("start")).alias("local")))
-    small_located = F.broadcast(located) if few_groups else located
-    picked = (ranked.select(*keys, "b", "v", "first", "last").join(small_located, keys + ["b"])
-              .where((F.col("local") >= F.col("first")) & (F.col("local") <= F.col("last"))))
-    per_prob = picked.groupBy(*keys, "n", "name").agg(
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("lo"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("hi"),
-        F.max("h").alias("h"))
-    frac = F.col("h") - F.floor("h").cast("double")
-    per_prob = per_prob.withColumn("q", F.col("lo") + frac * (F.col("hi") - F.col("lo")))
-    wide = per_prob.groupBy(*keys, "n").agg(
-        *[F.max(F.when(F.col("name") == name, F.col("q"))).alias(name) for name in names])
-    if keys:
-        return wide.select(*keys, F.col("n").cast("bigint").alias("n"), *names)
-    # Global: always one row, NULL quantiles when there were no values.
-    return wide.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"),
-                    *[F.max(name).alias(name) for name in names])
+    checkpoint_dir(df.sparkSession)
+    ordered = (df.select(*keys, F.col(value).cast("double").alias("v")).dropna()
+               .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
+               .orderBy(*keys, "v").withColumn("part", F.spark_partition_id()).checkpoint())
+
+    # One row per group and partition that holds some of it.
+    group = Window.partitionBy(*keys)
+    until = group.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = ordered.groupBy(*keys, "part").agg(F.sum("c").alias("size")).select(
+        *keys, "part", "size", F.sum("size").over(group).alias("n"),
+        (F.sum("size").over(until) - F.col("size")).alias("start"))
+
+    def height(q: float) -> F.Column:
+        return (F.col("n") - F.lit(1)).cast("double") * F.lit(float(q))
+
+    ranks = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.lit(side).alias("side"),
+                 F.least(F.floor(height(q)) + F.lit(side), F.col("n") - F.lit(1)).alias("rank"))
+        for name, q in probs.items() for side in (0, 1)])
+    holding = parts.withColumn("wanted", F.filter(ranks, lambda w: (
+        (w["rank"] >= F.col("start")) & (w["rank"] < F.col("start") + F.col("size"))))).where(F.size("wanted") > 0)
+
+    inside = Window.partitionBy(*keys, "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (ordered.join(holding, [*keys, "part"])
+              .withColumn("end", F.col("start") + F.sum("c").over(inside)))
+    picked = ranked.select(*keys, "n", "v", F.explode(F.filter("wanted", lambda w: (
+        (w["rank"] >= F.col("end") - F.col("c")) & (w["rank"] < F.col("end"))))).alias("w"))
+    found = picked.groupBy(*keys).agg(F.max("n").alias("n"), *[
+        F.max(F.when((F.col("w.name") == name) & (F.col("w.side") == side), F.col("v"))).alias(f"_{side}_{name}")
+        for name in probs for side in (0, 1)])
+    return found.select(*keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *[
+        (F.col(f"_0_{name}") + (height(q) - F.floor(height(q)).cast("double"))
+         * (F.col(f"_1_{name}") - F.col(f"_0_{name}"))).alias(name) for name, q in probs.items()])
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: dict[str, float],
@@ -163,36 +84,3 @@ def approx_quantiles(df: DataFrame, value: str, probs: dict[str, float],
             F.count(v).cast("bigint").alias("n")]
     out = df.groupBy(*by).agg(*aggs)
     return out.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-
-
-def quantile_sql(values_sql: str, value_col: str, probs: dict[str, float],
-                 group_cols: Sequence[str] = ()) -> str:
-    """DuckDB reference SQL for the same interpolated quantiles.
-
-    ``values_sql`` is a query producing ``group_cols`` and ``value_col``.
-    """
-    g = ", ".join(group_cols)
-    gsel = (g + ", ") if g else ""
-    part = f"PARTITION BY {g} " if g else ""
-    join = " AND ".join(f"r.{c} IS NOT DISTINCT FROM w.{c}" for c in group_cols) or "TRUE"
-    wanted = " UNION ALL ".join(
-        f"SELECT '{k}' AS name, {float(q)!r}::DOUBLE AS q" for k, q in probs.items())
-    cols = ", ".join(f"MAX(CASE WHEN name = '{k}' THEN qv END) AS {k}" for k in probs)
-    return f"""
-WITH vals AS (SELECT {gsel}{value_col}::DOUBLE AS v FROM ({values_sql}) x
-              WHERE {value_col} IS NOT NULL),
-r AS (SELECT {gsel}v, ROW_NUMBER() OVER ({part}ORDER BY v) - 1 AS rk,
-             COUNT(*) OVER ({part.strip()}) AS n FROM vals),
-w AS (SELECT DISTINCT {gsel}n FROM r),
-t AS (SELECT w.*, p.name, (n - 1)::DOUBLE * p.q AS h FROM w, ({wanted}) p),
-pq AS (
-  SELECT {', '.join('t.' + c for c in group_cols) + ', ' if g else ''}t.name, t.n, t.h,
-         MAX(CASE WHEN r.rk = floor(t.h) THEN r.v END) AS lo,
-         MAX(CASE WHEN r.rk = least(floor(t.h) + 1, t.n - 1) THEN r.v END) AS hi
-  FROM t JOIN r ON {join.replace('w.', 't.')}
-  GROUP BY {', '.join('t.' + c for c in group_cols) + ', ' if g else ''}t.name, t.n, t.h
-)
-SELECT {gsel}n, {cols} FROM (
-  SELECT *, lo + (h - floor(h)) * (hi - lo) AS qv FROM pq) z
-GROUP BY {gsel}n
-"""

@@ -5,6 +5,7 @@ checked against NumPy and known values on small frames built here."""
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,18 @@ from cellarmetrics.operators import inference, profiling, reports
 from cellarmetrics.operators.quantiles import approx_quantiles, exact_quantiles
 
 
+@contextmanager
+def _partitions(spark, number):
+    """Sorts and shuffles in this many tasks, however small they are."""
+    names = {"spark.sql.shuffle.partitions": str(number), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, setting in names.items():
+        spark.conf.set(name, setting)
+    yield
+    for name, setting in before.items():
+        spark.conf.set(name, setting)
+
+
 def _values(spark, values, group="g"):
     return spark.createDataFrame([(group, None if v is None else float(v)) for v in values],
                                  "g string, value double")
@@ -38,7 +51,8 @@ def test_quantile_empty_input_is_null(spark):
 @given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60),
        st.sampled_from([0.0, 0.1, 0.25, 1 / 3, 0.5, 0.85, 1.0]))
 def test_quantile_matches_numpy(spark, values, q):
-    row = exact_quantiles(_values(spark, values), "value", {"q": q}, buckets=4, rows_per_bucket=1).first()
+    with _partitions(spark, 4):
+        row = exact_quantiles(_values(spark, values), "value", {"q": q}).first()
     assert row.q == pytest.approx(float(np.quantile(np.array(values, float), q)), abs=1e-9)
 
 
@@ -47,8 +61,8 @@ def test_grouped_quantiles_with_a_hot_value(spark):
     rows = [("a", float(v)) for v in rng.normal(size=400)] + [("b", 3.0)] * 300 + \
            [("b", float(v)) for v in rng.normal(size=600)] + [("c", 1.0)]
     df = spark.createDataFrame(rows, "g string, value double")
-    got = {r.g: r for r in exact_quantiles(df, "value", {"q1": 0.25, "q3": 0.75}, by=["g"], buckets=8,
-                                           rows_per_bucket=20).collect()}
+    with _partitions(spark, 8):
+        got = {r.g: r for r in exact_quantiles(df, "value", {"q1": 0.25, "q3": 0.75}, by=["g"]).collect()}
     for g in "abc":
         vals = np.array([v for k, v in rows if k == g])
         assert got[g].q1 == pytest.approx(np.quantile(vals, 0.25))
@@ -203,14 +217,15 @@ def test_cohort_density_integrates_to_one(spark):
         assert len(rows_) == len(np.histogram_bin_edges(margins, bins="auto")) - 1
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 7, 10_000])
-def test_quantiles_do_not_depend_on_bucketing(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_quantiles_do_not_depend_on_partitions(spark, partitions):
     rng = np.random.default_rng(5)
     vals = np.round(rng.exponential(50, 700), 1)
     vals[:250] = 12.5  # one value holds a third of the rows
     df = _values(spark, list(vals))
     probs = {"a": 0.0, "b": 0.1, "c": 1 / 3, "d": 0.5, "e": 0.9, "f": 1.0}
-    row = exact_quantiles(df, "value", probs, rows_per_bucket=rows_per_bucket).first()
+    with _partitions(spark, partitions):
+        row = exact_quantiles(df, "value", probs).first()
     for k, q in probs.items():
         assert row[k] == pytest.approx(float(np.quantile(vals, q)), abs=1e-9)
 
@@ -228,12 +243,12 @@ def test_global_row_number_is_a_total_order(spark):
     assert keys == sorted(keys)
 
 
-def test_many_groups_without_broadcast(spark):
+def test_quantiles_of_many_groups(spark):
     rng = np.random.default_rng(13)
     rows = [(f"g{int(g)}", float(v)) for g, v in zip(rng.integers(0, 40, 4000), rng.normal(size=4000))]
     df = spark.createDataFrame(rows, "g string, value double")
-    got = {r.g: r.m for r in exact_quantiles(df, "value", {"m": 0.5}, by=["g"], few_groups=False,
-                                             rows_per_bucket=10).collect()}
+    with _partitions(spark, 12):
+        got = {r.g: r.m for r in exact_quantiles(df, "value", {"m": 0.5}, by=["g"]).collect()}
     for g in {k for k, _ in rows}:
         vals = np.array([v for k, v in rows if k == g])
         assert got[g] == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
