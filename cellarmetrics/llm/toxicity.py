@@ -151,7 +151,7 @@ def fit(labelled: DataFrame, label: str, key: str = "doc_id", text: str = "text"
     rows = labelled.where(F.col(text).isNotNull()).select(key, text, F.col(label).cast("int").alias("label"))
     chosen, counts = bounded_sample(rows, "label", key, texts_per_label)
     sample = chosen.select("label", F.col(text).alias("text"), (F.xxhash64(F.lit("half"), key) % 2 == 0).alias("first"))
-    sample = sample.toPandas().sort_values(["label", "text"], ignore_index=True)
+    sample = sample.toArrow().to_pandas().sort_values(["label", "text"], ignore_index=True)
     train = sample[sample["first"]]
     ordinary, toxic = train_dictionaries(list(train.text[train.label == 1]), list(train.text[train.label == 0]))
     rest = sample[~sample["first"]]
