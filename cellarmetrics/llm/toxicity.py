@@ -24,6 +24,7 @@ from cellarmetrics.llm.labels import bounded_sample
 
 FRAGMENT = 6  # bytes of the pieces whose frequencies are compared
 WINDOW, STEP = 80, 64  # bytes: windows overlap so that no short term is cut in both
+TEXTS_AT_ONCE = 100  # texts held as pieces at a time
 
 
 class ToxicityModel(NamedTuple):
@@ -48,8 +49,16 @@ def _pieces(texts: list[str]) -> tuple[bytes, pd.DataFrame]:
     return joined, pieces[owner[:count] == owner[FRAGMENT - 1:][:count]]
 
 
-def _spread(pieces: pd.DataFrame) -> pd.Series:
-    """In how many texts and surroundings each piece occurs; copies of one passage count once."""
+def _portions(texts: list[str]) -> Iterator[tuple[bytes, pd.DataFrame]]:
+    """The pieces of a few texts at a time; texts are numbered throughout."""
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        joined, pieces = _pieces(texts[start:start + TEXTS_AT_ONCE])
+        yield joined, pieces.assign(text=pieces.text + start)
+
+
+def _spread(texts: list[str], wanted: np.ndarray) -> pd.Series:
+    """In how many texts and surroundings each wanted piece occurs; copies of one passage count once."""
+    pieces = pd.concat([pieces[pieces.code.isin(wanted)] for _, pieces in _portions(texts)], ignore_index=True)
     for other in ("before", "after", "text"):
         pieces = pieces.drop_duplicates(["code", other])
     return pieces.code.value_counts()
@@ -66,16 +75,20 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], least_share: float
     shared = "\n".join(ordinary).encode()[:2 * size]
     if not toxic or not ordinary:
         return shared, shared
-    joined, pieces = _pieces(toxic)
-    usual = _spread(_pieces(ordinary)[1])
-    found = _spread(pieces)
+    least = max(4, least_share * len(toxic))
+    codes, places = np.unique(np.concatenate([pieces.code for _, pieces in _portions(toxic)]), return_counts=True)
+    found = _spread(toxic, codes[places >= least])
+    found = found[found >= least]
+    usual = _spread(ordinary, found.index)
     expected = (usual.reindex(found.index).fillna(0) + 0.5) / len(ordinary)
-    telling = found[(found >= max(4, least_share * len(toxic))) & (found / len(toxic) >= least_ratio * expected)]
-    inside = np.zeros(len(joined) + 2, np.int8)
-    inside[pieces.index[pieces.code.isin(telling.index)] + 1] = 1
-    change = np.diff(inside)
-    stretches = Counter(joined[a:b + FRAGMENT - 1]
-                        for a, b in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1)))
+    telling = found[found / len(toxic) >= least_ratio * expected]
+    stretches: Counter[bytes] = Counter()
+    for joined, pieces in _portions(toxic):
+        inside = np.zeros(len(joined) + 2, np.int8)
+        inside[pieces.index[pieces.code.isin(telling.index)] + 1] = 1
+        change = np.diff(inside)
+        stretches.update(joined[a:b + FRAGMENT - 1]
+                         for a, b in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1)))
     chosen, room = [], size
     for stretch, _ in sorted(stretches.items(), key=lambda item: (-item[1], item[0])):
         room -= len(stretch) + 1
@@ -151,11 +164,20 @@ def fit(labelled: DataFrame, label: str, key: str = "doc_id", text: str = "text"
     rows = labelled.where(F.col(text).isNotNull()).select(key, text, F.col(label).cast("int").alias("label"))
     chosen, counts = bounded_sample(rows, "label", key, texts_per_label)
     sample = chosen.select("label", F.col(text).alias("text"), (F.xxhash64(F.lit("half"), key) % 2 == 0).alias("first"))
-    sample = sample.toArrow().to_pandas().sort_values(["label", "text"], ignore_index=True)
-    train = sample[sample["first"]]
+    train = sample.where("first").drop("first").toArrow().to_pandas().sort_values(["label", "text"])
     ordinary, toxic = train_dictionaries(list(train.text[train.label == 1]), list(train.text[train.label == 0]))
-    rest = sample[~sample["first"]]
-    curve = calibrate(savings(list(rest.text), ordinary, toxic), rest.label.to_numpy(),
+    del train
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, savings(batch.column(1).to_pylist(), ordinary, toxic).T)],
+                ["label", "best", "second", "clear", "windows"])
+
+    rest = sample.where("not first").select("label", "text").mapInArrow(
+        measure, "label int, best double, second double, clear double, windows double")
+    rest = rest.toArrow().to_pandas().sort_values(["label", "best", "second", "clear", "windows"])
+    curve = calibrate(rest.drop(columns="label").to_numpy(), rest.label.to_numpy(),
                       counts.get(1, 0) / max(1, sum(counts.values())))
     return ToxicityModel(ordinary, toxic, curve)
 
