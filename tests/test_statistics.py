@@ -133,6 +133,11 @@ def test_t_critical_values(spark, dof, expected):
     assert got == pytest.approx(expected, abs=1e-6)
 
 
+def test_t_quantile_beyond_the_bracket_is_an_error(spark):
+    with pytest.raises(Exception, match="t quantile beyond"):
+        spark.range(1).select(student_t.quantile(0.975, "0.01D")).collect()
+
+
 @pytest.mark.parametrize("t,dof,p", [(1.0, 1.0, 0.5), (2.228139, 10.0, 0.05)])
 def test_two_sided_p_values(spark, t, dof, p):
     df = spark.createDataFrame([(t, dof)], "t double, df double")
