@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs are set by the risk of rejecting good documents.
 
-Each rule measures one kind of junk, larger being worse.  On labelled good
-documents its cutoff is tightened step by step, in every stratum, as long as
-an exact binomial test shows that the rule rejects less than its allowed
-share of good documents.  The steps of a rule are tested in a fixed order, so
-only the number of strata and rules has to be corrected for.  A stratum with
-too few labels gets no cutoff and rejects nothing.
+Each rule measures one kind of junk, larger being worse.  In every stratum the
+cutoffs of all rules are tightened in turn, as long as an exact binomial test
+on labelled good documents shows that together they reject less than the
+allowed share.  The order of these moves is fixed before the test, on other
+good documents, so only the number of strata has to be corrected for.  A
+stratum with too few labels gets no cutoff and rejects nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cellarmetrics.llm.flat_text import (IS_SPACE, Texts, lines, mix, shingle_hashes, span_hashes,
                                          text_slices, words)
+from cellarmetrics.llm.labels import in_fold
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
 
@@ -116,27 +117,54 @@ def binomial_at_most(successes: int, trials: int, chance: float) -> float:
     return float(np.exp(logs - logs.max()).sum() * math.exp(logs.max()))
 
 
-def choose_steps(rejections: pd.DataFrame, good: dict, risk: float = 0.02, doubt: float = 0.05) -> dict:
+def order_moves(rejections: pd.DataFrame) -> list[tuple[str, int]]:
+    """All pairs (rule, step) of a stratum in the order in which cutoffs are tightened.
+
+    ``rejections`` has rows (rule, step, n): good documents that the step is the
+    first to reject.  Steps that reject fewer come first; among those that reject
+    equally many, each rule goes the same part of its way to the next document.
+    """
+    moves = []
+    for rule in RULES:
+        rows = rejections[rejections.rule == rule]
+        rejected = np.cumsum(np.bincount(rows.step.astype(int), rows.n, STEPS + 1)[:STEPS]).astype(int)
+        for step, count in enumerate(rejected):
+            begin, end = np.searchsorted(rejected, [count, count + 1])
+            moves.append((count, (step - begin + 1) / (end - begin + 1), step, rule))
+    return [(rule, step) for _, _, step, rule in sorted(moves)]
+
+
+def choose_steps(rejections: pd.DataFrame, good: dict, risk: float = 0.02, doubt: float = 0.05,
+                 orders: dict | None = None) -> dict:
     """By stratum and rule, the tightest step that keeps the promise, or -1.
 
-    ``rejections`` has rows (stratum, rule, step, n): good documents that the
-    step is the first to reject.  ``good`` has the number of good documents.
-    With probability 1 - ``doubt``, all rules together reject less than ``risk``
-    of the good documents of every stratum.
+    ``rejections`` has rows (stratum, rule, step, n): good documents that this
+    move is the first to reject, in the order of the stratum's moves.  ``good``
+    has the number of good documents.  With probability 1 - ``doubt``, all rules
+    together reject less than ``risk`` of the good documents of every stratum.
     """
-    chosen = {}
+    chosen = {(stratum, rule): -1 for stratum in good for rule in RULES}
+    even = order_moves(pd.DataFrame({"rule": [], "step": [], "n": []}))
+    counts = rejections.groupby(["stratum", "rule", "step"]).n.sum().to_dict()
     for stratum, trials in good.items():
-        for rule in RULES:
-            rows = rejections[(rejections.stratum == stratum) & (rejections.rule == rule)]
-            rejected = np.cumsum(np.bincount(rows.step, rows.n, STEPS + 1)).astype(int)
-            step = 0
-            while step < STEPS and binomial_at_most(
-                    rejected[step], trials, risk / len(RULES)) <= doubt / len(RULES) / len(good):
-                step += 1
-            chosen[stratum, rule] = step - 1
+        rejected, tested = 0, -1
+        for rule, step in (orders or {}).get(stratum, even):
+            rejected += int(counts.get((stratum, rule, step), 0))
+            if rejected > tested and binomial_at_most(rejected, trials, risk) > doubt / len(good):
+                break
+            tested = rejected
+            chosen[stratum, rule] = step
     return chosen
 
 
+def _places(order: list[tuple[str, int]]) -> np.ndarray:
+    """By rule and step, the place of the move in the order; no move rejects at the step STEPS."""
+    places = np.full((len(RULES), STEPS + 1), len(order), np.int32)
+    for place, (rule, step) in enumerate(order):
+        places[list(RULES).index(rule), step] = place
+    return places
+
+
 def judge(measured: DataFrame, labels: DataFrame, key: str, stratum: str, label: str = "quality",
           risk: float = 0.02, doubt: float = 0.05) -> DataFrame:
     """The measured documents with ``base_failed`` and ``kept``.
@@ -151,12 +179,31 @@ def judge(measured: DataFrame, labels: DataFrame, key: str, stratum: str, label:
     stepped = measured.withColumns({f"__{rule}": first_rejecting_step(rule) for rule in RULES})
     good = (stepped.where(~base).withColumn("stratum", group)
             .join(labels.where(F.col(label) == 1).select(key).distinct(), key, "left_semi"))
-    counts = (good.select("stratum", F.explode(F.array(*(
+    ordering = in_fold(F.col(key), 4, 3)
+    seen = (good.where(ordering).select("stratum", F.explode(F.array(*(
         F.struct(F.lit(rule).alias("rule"), F.col(f"__{rule}").alias("step")) for rule in RULES))).alias("r"))
         .groupBy("stratum", "r.rule", "r.step").agg(F.count(F.lit(1)).alias("n")).toPandas())
-    totals = (counts.groupby("stratum").n.sum() // len(RULES)).astype(int).to_dict()
+    orders = {name: order_moves(rows) for name, rows in seen.groupby("stratum")}
+    even = order_moves(seen.iloc[:0])
+
+    def first_move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places = {name: _places(order) for name, order in [*orders.items(), (None, even)]}
+        for batch in batches:
+            for name, rows in batch.groupby("stratum"):
+                steps = rows[[f"__{rule}" for rule in RULES]].to_numpy()
+                place = places.get(name, places[None])[np.arange(len(RULES)), steps].min(axis=1)
+                yield pd.DataFrame({"stratum": name, "place": place})
+
+    tested = (good.where(~ordering).select("stratum", *(f"__{rule}" for rule in RULES))
+              .mapInPandas(first_move, "stratum string, place int")
+              .groupBy("stratum", "place").agg(F.count(F.lit(1)).alias("n")).toPandas())
+    totals = tested.groupby("stratum").n.sum().astype(int).to_dict()
+    moves = [([*orders.get(name, even), ("", STEPS)][place], name, n)
+             for name, place, n in tested.itertuples(index=False)]
+    counts = pd.DataFrame([(name, rule, step, n) for (rule, step), name, n in moves],
+                          columns=["stratum", "rule", "step", "n"])
     passes = F.lit(True)
-    for (name, rule), step in choose_steps(counts, totals, risk, doubt).items():
+    for (name, rule), step in choose_steps(counts, totals, risk, doubt, orders).items():
         if step >= 0:
             passes &= (group != F.lit(name)) | (F.col(f"__{rule}") > step)
     return stepped.withColumns({"base_failed": base, "kept": ~base & passes}).drop(*(f"__{r}" for r in RULES))
