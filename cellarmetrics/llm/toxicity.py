@@ -20,11 +20,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarmetrics.llm.flat_text import mix
 from cellarmetrics.llm.labels import bounded_sample
 
 FRAGMENT = 6  # bytes of the pieces whose frequencies are compared
 WINDOW, STEP = 80, 64  # bytes: windows overlap so that no short term is cut in both
 TEXTS_AT_ONCE = 100  # texts held as pieces at a time
+DRAWS = 32  # pieces drawn from every text to find copies
+COPY = 0.8  # share of equal draws from which on a text is a copy
 
 
 class ToxicityModel(NamedTuple):
@@ -34,7 +37,7 @@ class ToxicityModel(NamedTuple):
 
 
 def _pieces(texts: list[str]) -> tuple[bytes, pd.DataFrame]:
-    """All texts as bytes, and by start position the piece, its text and its neighbours."""
+    """All texts as bytes, and by start position the piece and its text."""
     parts = [b" " + " ".join(text.split()).encode() + b" " for text in texts]
     joined = b"".join(parts)
     data = np.frombuffer(joined, np.uint8).astype(np.uint64)
@@ -43,9 +46,7 @@ def _pieces(texts: list[str]) -> tuple[bytes, pd.DataFrame]:
     for k in range(FRAGMENT):
         code = code << np.uint64(8) | data[k:count + k]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    around = np.zeros(FRAGMENT, np.uint64)
-    pieces = pd.DataFrame({"code": code, "text": owner[:count], "before": np.concatenate([around, code])[:count],
-                           "after": np.concatenate([code, around])[FRAGMENT:][:count]})
+    pieces = pd.DataFrame({"code": code, "text": owner[:count]})
     return joined, pieces[owner[:count] == owner[FRAGMENT - 1:][:count]]
 
 
@@ -56,12 +57,25 @@ def _portions(texts: list[str]) -> Iterator[tuple[bytes, pd.DataFrame]]:
         yield joined, pieces.assign(text=pieces.text + start)
 
 
+def without_copies(texts: list[str]) -> list[str]:
+    """The texts without those that have nearly the same pieces as an earlier one."""
+    draws = np.zeros((len(texts), DRAWS), np.uint64)
+    for _, pieces in _portions(texts):
+        codes, owner = pieces.code.to_numpy(), pieces.text.to_numpy()
+        rows, begins = np.unique(owner, return_index=True)
+        for draw in range(DRAWS if len(rows) else 0):
+            draws[rows, draw] = np.minimum.reduceat(mix(codes ^ mix(np.full(1, draw + 1, np.uint64))), begins)
+    kept: list[int] = []
+    for row in range(len(texts)):
+        if not kept or (draws[kept] == draws[row]).mean(axis=1).max() < COPY:
+            kept.append(row)
+    return [texts[row] for row in kept]
+
+
 def _spread(texts: list[str], wanted: np.ndarray) -> pd.Series:
-    """In how many texts and surroundings each wanted piece occurs; copies of one passage count once."""
-    pieces = pd.concat([pieces[pieces.code.isin(wanted)] for _, pieces in _portions(texts)], ignore_index=True)
-    for other in ("before", "after", "text"):
-        pieces = pieces.drop_duplicates(["code", other])
-    return pieces.code.value_counts()
+    """In how many texts each wanted piece occurs."""
+    pieces = [pieces[pieces.code.isin(wanted)].drop_duplicates() for _, pieces in _portions(texts)]
+    return pd.concat(pieces, ignore_index=True).code.value_counts()
 
 
 def train_dictionaries(toxic: list[str], ordinary: list[str], least_share: float = 0.025,
@@ -70,11 +84,12 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], least_share: float
 
     Stretches of toxic text made of pieces that occur in ``least_share`` of the
     toxic texts, and ``least_ratio`` times as often as in ordinary ones, are
-    ranked by how often they return.
+    ranked by how often they return.  Copies of a text count once.
     """
     shared = "\n".join(ordinary).encode()[:2 * size]
     if not toxic or not ordinary:
         return shared, shared
+    toxic, ordinary = without_copies(toxic), without_copies(ordinary)
     least = max(4, least_share * len(toxic))
     codes, places = np.unique(np.concatenate([pieces.code for _, pieces in _portions(toxic)]), return_counts=True)
     found = _spread(toxic, codes[places >= least])
