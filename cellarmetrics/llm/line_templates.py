@@ -1,4 +1,4 @@
-"""Removal of lines whose template recurs across documents.
+"""Removal of lines and sentences whose template recurs across documents.
 
 Lines descend a tree of fixed depth, as in log parsing: by their number of
 tokens, then by their leading tokens, where a token with a digit is a variable
@@ -6,6 +6,9 @@ field.  Below that, a line of some length is filed under several templates,
 each of which leaves another quarter of its remaining tokens variable, so
 lines that differ in one field meet in a template.  Templates are only ever
 counted, so one that a third of the corpus shares costs no more than others.
+
+Passages that begin or end within a line are found by their sentences.  Each
+sentence of some length is filed alone and with the short ones that follow it.
 """
 
 from __future__ import annotations
@@ -17,18 +20,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarmetrics.llm.flat_text import Texts, lines, mix, span_hashes, text_slices, words
+from cellarmetrics.llm.flat_text import Spans, Texts, lines, mix, span_hashes, text_slices, words
 
 LEADING = 3
 PARTS = 4
 LONG_LINE = 8  # tokens from which on a line has variable parts
 _FIELD = np.uint64(0x2A)
+_STOP, _CLOSING = (np.isin(np.arange(256), list(marks)) for marks in (b".!?", b"\"')]"))
+
+
+def sentences(texts: Texts, tokens: Spans, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every sentence of at least LONG_LINE tokens: its line, its first token, the
+    token after it, and the token after the short sentences that follow it in the line.
+
+    ``first`` and ``last`` bound the tokens of the lines that have any.
+    """
+    end = texts.data[tokens.ends - 1]
+    stops = _STOP[end] | (_CLOSING[end] & _STOP[texts.data[np.maximum(tokens.ends - 2, tokens.starts)]])
+    begins = np.concatenate([[False], stops[:-1]])
+    begins[first] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(begins))
+    long = ends - starts >= LONG_LINE
+    starts, ends = starts[long], ends[long]
+    line = np.searchsorted(first, starts, "right") - 1
+    return line, starts, ends, np.minimum(np.append(starts[1:], len(begins))[:len(starts)], last[line])
 
 
 def templates(texts: Texts) -> tuple[np.ndarray, ...]:
     """For every line with words and each of its templates: text number, line number,
-    template, and whether the line is short."""
+    template, and whether the line is short.
+
+    Sentences have negative numbers: -1 - 2 k for the k-th long one of a text, and
+    -2 - 2 k for the same with the short ones after it.
+    """
     tokens, rows = words(texts), lines(texts)
+    if not len(tokens.starts):
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, bool)
     first = np.searchsorted(tokens.starts, rows.starts)
     last = np.searchsorted(tokens.starts, rows.ends)
     worded = last > first
@@ -52,9 +80,47 @@ def templates(texts: Texts) -> tuple[np.ndarray, ...]:
         end = first[long] + LEADING + inner * (part + 1) // PARTS
         template = mix(whole[long] - (sums[end] - sums[begin]) + np.uint64(part + 1))
         found.append((owner[long], number[long], template, ~long[long]))
+
+    line, begin, end, group_end = sentences(texts, tokens, first, last)
+    if len(line):
+        of = owner[line]
+        place = -1 - 2 * (np.arange(len(of)) - np.searchsorted(of, of))
+        position = np.arange(len(hashes)) - begin[np.maximum(np.searchsorted(begin, np.arange(len(hashes)), "right") - 1, 0)]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + mix(position.astype(np.uint64))))])
+        for upto, which, shift in ((end, end > begin, 0), (group_end, group_end > end, 1)):
+            template = mix(sums[upto] - sums[begin] + mix((upto - begin).astype(np.uint64)))
+            found.append((of[which], place[which] - shift, template[which], np.zeros(which.sum(), bool)))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def without(text: str, gone: set[int]) -> str:
+    """The text without the lines and sentences of these numbers."""
+    data = text.encode()
+    texts, = text_slices(pa.array([text]))
+    tokens, rows = words(texts), lines(texts)
+    first, last = np.searchsorted(tokens.starts, rows.starts), np.searchsorted(tokens.starts, rows.ends)
+    worded = np.flatnonzero(last > first)
+    cuts: dict[int, list[tuple[int, int]]] = {}
+    for k, (line, begin, end, group_end) in enumerate(zip(*sentences(texts, tokens, first[worded], last[worded]))):
+        upto = group_end if -2 - 2 * k in gone else end if -1 - 2 * k in gone else begin
+        if upto > begin:
+            line = int(worded[line])
+            stop = tokens.starts[upto] if upto < last[line] else rows.ends[line]
+            cuts.setdefault(line, []).append((int(tokens.starts[begin]), int(stop)))
+    left = []
+    for line, (at, end) in enumerate(zip(rows.starts.tolist(), rows.ends.tolist())):
+        if line in gone:
+            continue
+        parts = []
+        for begin, stop in cuts.get(line, []):
+            parts.append(data[at:begin])
+            at = stop
+        kept = b"".join([*parts, data[at:end]])
+        if line not in cuts or kept.strip():
+            left.append(kept.rstrip() if line in cuts else kept)
+    return b"\n".join(left).decode()
+
+
 def _list_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (document, text hash, text) to rows (document, text hash, line, template, short)."""
     for batch in batches:
@@ -67,7 +133,7 @@ def _list_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def recurring_lines(documents: DataFrame, key: str, text: str, least: int, least_short: int) -> DataFrame:
-    """Rows (id, hash, lines): numbers of the lines whose template an earlier document has."""
+    """Rows (id, hash, lines): numbers of the lines and sentences whose template an earlier document has."""
     rows = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     listed = rows.mapInArrow(_list_templates, rows.drop("text").withColumns(
         {"line": F.lit(0), "template": F.lit(0).cast("long"), "short": F.lit(True)}).schema)
@@ -82,9 +148,9 @@ def recurring_lines(documents: DataFrame, key: str, text: str, least: int, least
 
 def drop_recurring(documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = 2,
                    least_short: int = 10, least_left: float = 0.2) -> DataFrame:
-    """The documents without lines that recur across documents.
+    """The documents without lines and long sentences that recur across documents.
 
-    A line goes if its template occurs in the document with the smallest key
+    A line or sentence goes if its template occurs in the document with the smallest key
     and in ``least`` places in all, or ``least_short`` for lines of fewer than
     eight tokens; the first document keeps it.  A document goes that loses more
     than 1 - ``least_left`` of its characters.  Documents without such a line,
@@ -105,7 +171,7 @@ def drop_recurring(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 values = texts.to_pylist()
                 for row in marked:
                     gone = set(batch.column(batch.num_columns - 1)[int(row)].as_py())
-                    left = "\n".join(line for k, line in enumerate(values[row].split("\n")) if k not in gone)
+                    left = without(values[row], gone)
                     stay[row] = len(left) >= least_left * len(values[row])
                     values[row] = left
                 texts = pa.array(values, texts.type)
