@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarmetrics.llm import (fingerprints, language_id, line_templates, near_duplicates, packing,
-                               page_text, quality_model, quality_rules, source_mixing, toxicity)
+from cellarmetrics.llm import (divergence, fingerprints, language_id, line_templates, near_duplicates, packing,
+                               page_text, quality_model, quality_rules, ranked_search, simhash, source_mixing, toxicity)
 from cellarmetrics.llm.labels import in_fold
 from cellarmetrics.session import checkpoint_dir
 
@@ -79,3 +79,18 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of similar documents of every document."""
     return near_duplicates.classes(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which ones most."""
+    return divergence.audit(_table(spark, tables_dir, "documents"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component of those that nearly equal it."""
+    return simhash.classes(_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
