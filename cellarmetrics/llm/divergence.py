@@ -18,7 +18,6 @@ the number of distinct terms that reach ``least_documents``, not with the text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +30,24 @@ from cellarmetrics.sources.store import replace_table
 
 LEAST_DOCUMENTS = 10
 MOST_TERMS = (1 << 31) - 1
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TEXTS_AT_ONCE = 500
+#: Letters and everything beyond ASCII belong to terms; only A-Z are lower-cased.
+_TERM_BYTES = bytes(byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
-def _terms(text: Column, lang: Column) -> Column:
-    """The terms of a text, each after its language and a space, which no term contains."""
-    found = F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), BETWEEN_TERMS), "")
-    return F.transform(found, lambda term: F.concat(lang, F.lit(" "), term))
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (lang, source, text) to rows (lang, source, terms); each term follows its
+    language and a space, which no term contains."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            found, ends = [], [0]
+            for lang, text in zip(part.column(0), part.column(2).cast(pa.large_string()).cast(pa.large_binary())):
+                prefix = lang.as_py().encode() + b" "
+                found += [prefix + term for term in text.as_py().translate(_TERM_BYTES).split()]
+                ends.append(len(found))
+            terms = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.binary()).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), terms], ["lang", "source", "terms"])
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +90,7 @@ def audit(documents: DataFrame, text: str = "text", lang: str = "lang", source:
     rows = documents.select(*(F.coalesce(F.col(name), F.lit("")).alias(alias)
                               for name, alias in ((lang, "lang"), (source, "source"), (text, "text"))))
     groups = replace_table(rows.select("lang", "source").distinct(), f"{folder}/groups")
-    worded = rows.select("lang", "source", _terms(F.col("text"), F.col("lang")).alias("terms")).where(F.size("terms") > 0)
+    worded = rows.mapInArrow(_terms, "lang string, source string, terms array<string>")
 
     counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=MOST_TERMS)
     # CountVectorizer refuses an empty vocabulary, so the fit always sees one term that no text has.
