@@ -125,6 +125,23 @@ def test_correlation_of_constant_column_is_null(spark):
     assert got[("b", "c")] == got[("c", "b")]
 
 
+def test_correlation_skips_missing_values_and_keeps_digits(spark):
+    """Values far from zero with NULLs in places, in several tasks, against pandas."""
+    chance = np.random.default_rng(4)
+    values = pd.DataFrame(chance.normal(size=(500, 3)) @ [[1, 0.5, 0], [0, 1, -0.8], [0, 0, 1]], columns=["a", "b", "c"])
+    values = (values + [1e9, -5, 0]).mask(chance.random((500, 3)) < 0.2)
+    values["d"] = np.where(np.arange(500) == 7, 3.0, np.nan)
+    rows = [tuple(None if math.isnan(v) else v for v in row) for row in values.to_numpy().tolist()]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    got = {(r.column_a, r.column_b): r.r for r in profiling.correlation_matrix(df, list("abcd")).collect()}
+    expected = values.corr()
+    for a in "abc":
+        for b in "abc":
+            assert got[a, b] == pytest.approx(expected.loc[a, b], abs=1e-6)
+    assert len(got) == 16 and all(got["d", b] is None and got[b, "d"] is None for b in "abcd")
+    assert profiling.correlation_matrix(df.limit(0), ["a", "b"]).where("r is null").count() == 4
+
+
 @pytest.mark.parametrize("dof,expected", [(1, 12.706205), (3, 3.182446), (10, 2.228139),
                                           (30, 2.042272), (400, 1.965912)])
 def test_t_critical_values(spark, dof, expected):
