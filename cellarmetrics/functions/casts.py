@@ -8,8 +8,9 @@ Spark expressions, so they run inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # ``\z`` is the very end; ``$`` would also match before a last line break.
 # Optional sign and ASCII digits only: '12.0', '1e3' and '' are not integers.
@@ -55,6 +56,16 @@ def lenient_money(c, type_name: str = MONEY_TYPE) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_name))
 
 
+def int_column(df: DataFrame, name: str) -> Column:
+    """A column as bigint: a typed one as it is, text by ``lenient_int``."""
+    return lenient_int(name) if df.schema[name].dataType == StringType() else F.col(name).cast("bigint")
+
+
+def money_column(df: DataFrame, name: str) -> Column:
+    """A column as cents: a typed one as it is, text by ``lenient_money``."""
+    return lenient_money(name) if df.schema[name].dataType == StringType() else F.col(name).cast(MONEY_TYPE)
+
+
 def lenient_date(c) -> Column:
     """Text 'YYYY-MM-DD' to a date; any other text or an impossible day is NULL."""
     t = _col(c)

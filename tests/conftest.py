@@ -17,7 +17,8 @@ from cellarmetrics.session import WORK_DIR_CONF, build_session
 def spark(tmp_path_factory):
     session = build_session(
         "cellarmetrics-tests", master="local[4]", shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"})
+        extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g",
+               "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("ERROR")
     # Tests own their checkpoint and work folders; a cluster names its own.
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
