@@ -56,14 +56,19 @@ def lenient_money(c, type_name: str = MONEY_TYPE) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_name))
 
 
+def _plain(name: str) -> Column:
+    """Text compared character by character, whatever its collation; patterns need that."""
+    return F.collate(name, "UTF8_BINARY")
+
+
 def int_column(df: DataFrame, name: str) -> Column:
     """A column as bigint: a typed one as it is, text by ``lenient_int``."""
-    return lenient_int(name) if df.schema[name].dataType == StringType() else F.col(name).cast("bigint")
+    return lenient_int(_plain(name)) if isinstance(df.schema[name].dataType, StringType) else F.col(name).cast("bigint")
 
 
 def money_column(df: DataFrame, name: str) -> Column:
     """A column as cents: a typed one as it is, text by ``lenient_money``."""
-    return lenient_money(name) if df.schema[name].dataType == StringType() else F.col(name).cast(MONEY_TYPE)
+    return lenient_money(_plain(name)) if isinstance(df.schema[name].dataType, StringType) else F.col(name).cast(MONEY_TYPE)
 
 
 def lenient_date(c) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellarmetrics.functions.casts import lenient_date, lenient_int, lenient_money, strip_spaces
-from cellarmetrics.operators.summary import SALES_SUMMARY_SQL
+from cellarmetrics.operators.summary import SALES_SUMMARY_SQL, purchase_summary
 from cellarmetrics.operators.validation import sql_dec, sql_int
 
 
@@ -117,7 +117,7 @@ def repeated_raw_lines(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         cols = [c for c in df.columns if c != "landed_at"]
         lines = df.select(*cols).withColumn(
-            "_fp", F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b")))
+            "_fp", F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit(1), *cols).alias("b")))
         fp_counts = lines.groupBy("_fp").agg(F.count(F.lit(1)).alias("n"))
         total = fp_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"))
         shared = fp_counts.where(F.col("n") > 1).select("_fp")
@@ -143,6 +143,24 @@ LATENESS_DATES = {
 }
 
 
+def database_comparison(purchases: DataFrame, price_list: DataFrame,
+                        collation: str = "UTF8_LCASE_RTRIM") -> DataFrame:
+    """Per vendor, purchase summary rows and dollars with exact text comparison and as a
+    database with this collation would give them.
+
+    Brands that differ in case or trailing spaces then find their price-list row,
+    which adds dollars, and names and descriptions that do fall together, which
+    takes rows away.
+    """
+    def totals(rows: str, dollars: str, how: str | None) -> DataFrame:
+        return (purchase_summary(purchases, price_list, how).groupBy("VendorNumber")
+                .agg(F.count(F.lit(1)).alias(rows), F.sum("TotalPurchaseDollars").cast("decimal(28,2)").alias(dollars)))
+
+    both = totals("ExactRows", "ExactDollars", None).join(
+        totals("DatabaseRows", "DatabaseDollars", collation), "VendorNumber", "full")
+    return both.na.fill(0).select("VendorNumber", "ExactRows", "ExactDollars", "DatabaseRows", "DatabaseDollars")
+
+
 def late_line_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Days between a line's business date and its arrival (UTC calendar
     days), counted per table; lines with an unreadable date are left out."""

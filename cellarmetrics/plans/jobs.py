@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 SUMMARY_TABLE = "final_summary"
 SUMMARY_INPUTS = (PURCHASE_LINES, PRICE_LIST, RETAIL_SALES, VENDOR_INVOICES)
+# Raise this when the summary's rules change, so that stored summaries are built anew.
+SUMMARY_RULES = 1
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
@@ -42,10 +44,11 @@ def build_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def input_fingerprint(spark: SparkSession, tables_dir: str, names=SUMMARY_INPUTS) -> str:
     """A digest of every input file (path, size, modification time) of the
-    named tables: it changes whenever any input changes."""
+    named tables and of the version of the summary's rules: it changes whenever
+    any of them does."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
+    entries = [f"rules {SUMMARY_RULES}"]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
@@ -340,6 +343,12 @@ welch_t_test = _on_profitable_rows(inference.welch_t_test)
 cohort_margin_comparison = _on_profitable_rows(inference.cohort_margin_comparison)
 
 
+def database_comparison_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each vendor's purchase totals change when text is compared as databases do."""
+    t = _raw(spark, tables_dir)
+    return quality.database_comparison(t.purchases, t.price_list)
+
+
 # --- landing files -----------------------------------------------------------
 
 def landing_files_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,3 +382,24 @@ def export_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the whole summary as a CSV folder and return it read back."""
     out = sess.fresh_run_dir(spark, "export") + "/final_summary_csv"
     return export_summary(materialized_summary(spark, tables_dir), out)
+
+
+def export_in_order(summary: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write the summary as CSV files that list it by purchase dollars, largest
+    first, when read in order of file name; return it read back with each
+    record's ``Position``.
+
+    Every task writes one range of the order; one single file is sorted by one
+    task, so ask for it only if a reader needs it.
+    """
+    order = [*reports.purchase_order(), "Volume", "TotalPurchaseQuantity", "GrossProfit"]
+    rows = summary.select(*summ.SUMMARY_NAMES)
+    csv_files.write_csv(rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order), path)
+    stored = csv_files.read_in_order(summary.sparkSession, path, summ.SUMMARY_DDL)
+    return stored.fillna("", [name for name, kind in stored.dtypes if kind == "string"])
+
+
+def ordered_summary_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the summary in the order of purchase dollars and return it read back."""
+    out = sess.fresh_run_dir(spark, "export") + "/ordered_summary_csv"
+    return export_in_order(materialized_summary(spark, tables_dir), out)
