@@ -45,7 +45,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of junk in every document and whether it passes the quality rules of its language."""
     checkpoint_dir(spark)
     measured = quality_rules.measure(_table(spark, tables_dir, "documents"), ["doc_id", "lang"]).checkpoint()
-    return quality_rules.judge(measured, _table(spark, tables_dir, "labels"), "doc_id", "lang").drop("lang")
+    judged = quality_rules.judge(measured, _table(spark, tables_dir, "labels"), "doc_id", "lang").drop("lang")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +59,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of the sources takes from every document."""
     mixed = source_mixing.mix(_table(spark, tables_dir, "documents"))
     return mixed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
-        F.col("id").alias("doc_id"), "source", "size", "source_size", "target",
-        (F.col("size") * F.col("copies")).alias("taken"))
+        F.col("id").alias("doc_id"), "size", "source_size", "target",
+        (F.col("size") * F.col("copies")).alias("taken"), "source")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
