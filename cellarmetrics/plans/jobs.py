@@ -127,9 +127,13 @@ def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- typed tables and validation ---------------------------------------------
 
 def _store_typed(spark: SparkSession, name: str, typed: DataFrame, rejects: DataFrame) -> DataFrame:
-    root = f"{sess.work_dir(spark)}/typed"
-    replace_table(rejects, f"{root}/{name}_quarantine")
-    return replace_table(typed, f"{root}/{name}")
+    """Store a typed table and its quarantine and publish both together."""
+    root = f"{sess.work_dir(spark)}/typed/{name}"
+    run = new_run_folder(root)
+    replace_table(rejects, f"{run}/{name}_quarantine")
+    stored = replace_table(typed, f"{run}/{name}")
+    publish(spark, root, run)
+    return stored
 
 
 def typed_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
