@@ -69,7 +69,8 @@ _SELF_CLOSING = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}  # by a sibl
 _SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|header|masthead|footer|"
     r"side-?bar|widget|related|share|sharing|social|comments?|replies|disqus|cookies?|consent|gdpr|notices?|alert|"
-    r"popup|modal|newsletter|subscribe|signup|login|search|pagination)(?:$|[\s_-])", re.I)
+    r"popup|modal|newsletter|subscribe|signup|login|search|pagination)(?=$|[\s_-])", re.I)
+_LAYOUT_NAME = re.compile(r"(?:^|[_-])(?:no|has|with|without)[_-]", re.I)  # as in has-sidebar
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -85,6 +86,15 @@ class Block(NamedTuple):
     linked: int
 
 
+def is_side_name(names: str, in_main: bool) -> bool:
+    """Whether one of an element's names tells of side matter.  Names that only say what the layout
+    has or lacks don't, nor does a header within the main part, which holds the headline."""
+    if not _SIDE_NAME.search(names):
+        return False
+    return any(not (in_main and "header" in found[0].lower())
+               for name in names.split() if not _LAYOUT_NAME.search(name) for found in _SIDE_NAME.finditer(name))
+
+
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded."""
     blocks: list[Block] = []
@@ -124,8 +134,10 @@ def read_blocks(page: str) -> list[Block]:
                 places.pop()
             place = places[-1][1] if places else 0
             names = " ".join(filter(None, (part for found in _NAMED.findall(mark[4]) for part in found)))
-            if place == -1 or tag in _SIDE_TAGS and not (place == 1 and tag in ("header", "figure")) \
-                    or names and tag not in ("html", "body") and _SIDE_NAME.search(names):
+            if tag == "main" and not any(name in _SIDE_TAGS for name, _ in places):
+                inner = 1  # whatever the elements around it are called
+            elif place == -1 or tag in _SIDE_TAGS and not (place == 1 and tag in ("header", "figure")) \
+                    or names and tag not in ("html", "body") and is_side_name(names, place == 1):
                 inner = -1
             else:
                 inner = 1 if tag in _MAIN_TAGS else place
