@@ -2,9 +2,11 @@
 
 Lines descend a tree of fixed depth, as in log parsing: by their number of
 tokens, then by their leading tokens, where a token with a digit is a variable
-field.  Below that, a line of some length is filed under several templates,
-each of which leaves another quarter of its remaining tokens variable, so
-lines that differ in one field meet in a template.  Templates are only ever
+field, but not in rows that consist mostly of numbers.  Below that, a line of
+some length is filed under several templates, each of which leaves another
+quarter of its remaining tokens variable, so lines that differ in one short
+field meet in a template.  Lines so long that a quarter is no short field have
+one template, without variable words.  Templates are only ever
 counted, so one that a third of the corpus shares costs no more than others.
 
 Passages that begin or end within a line are found by their sentences.  Each
@@ -25,6 +27,7 @@ from cellarmetrics.llm.flat_text import Spans, Texts, lines, mix, span_hashes, t
 LEADING = 3
 PARTS = 4
 LONG_LINE = 8  # tokens from which on a line has variable parts
+LONGEST_FIELD = 8  # tokens that a variable part may have
 _FIELD = np.uint64(0x2A)
 _STOP, _CLOSING = (np.isin(np.arange(256), list(marks)) for marks in (b".!?", b"\"')]"))
 
@@ -66,20 +69,23 @@ def templates(texts: Texts) -> tuple[np.ndarray, ...]:
     length = last - first
 
     digits = np.concatenate([[0], np.cumsum((texts.data >= 0x30) & (texts.data <= 0x39))])
-    hashes = np.where(digits[tokens.ends] > digits[tokens.starts], _FIELD,
+    numeric = digits[tokens.ends] > digits[tokens.starts]
+    numbers = np.concatenate([[0], np.cumsum(numeric)])
+    figures = 2 * (numbers[last] - numbers[first]) > length
+    hashes = np.where(numeric & ~np.repeat(figures, length), _FIELD,
                       span_hashes(texts.data, tokens.starts, tokens.ends))
     position = (np.arange(len(hashes)) - np.repeat(first, length)).astype(np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + mix(position)))])
     whole = sums[last] - sums[first] + mix(length.astype(np.uint64))
 
-    long = length >= LONG_LINE
-    found = [(owner[~long], number[~long], mix(whole[~long]), ~long[~long])]
+    long = (length >= LONG_LINE) & (length - LEADING <= PARTS * LONGEST_FIELD) & ~figures
+    found = [(owner[~long], number[~long], mix(whole[~long]), length[~long] < LONG_LINE)]
     for part in range(PARTS):
         inner = length[long] - LEADING
         begin = first[long] + LEADING + inner * part // PARTS
         end = first[long] + LEADING + inner * (part + 1) // PARTS
         template = mix(whole[long] - (sums[end] - sums[begin]) + np.uint64(part + 1))
-        found.append((owner[long], number[long], template, ~long[long]))
+        found.append((owner[long], number[long], template, np.zeros(long.sum(), bool)))
 
     line, begin, end, group_end = sentences(texts, tokens, first, last)
     if len(line):
