@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished rounds.
+
+    Spark deletes them once its driver has collected the tables they belonged
+    to, which in a loop of many small jobs may not happen before disks fill.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Rows (id, class_id) for every node of the links (a, b); a class is named by its smallest node.
 
@@ -28,5 +40,6 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
+        release_shuffles(links.sparkSession)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("class_id")).distinct())
