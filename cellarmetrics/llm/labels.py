@@ -11,12 +11,19 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> tuple[DataFrame, dict]:
+def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int, text: str | None = None,
+                   bytes_per_label: int = 64 << 20) -> tuple[DataFrame, dict]:
     """About ``per_label`` rows of each label (all, if it has fewer), chosen by a
-    hash of their key so that reruns agree, and the number of rows by label."""
-    counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    hash of their key so that reruns agree, and the number of rows by label.
+
+    With ``text``, fewer rows are chosen where those would hold more than about
+    ``bytes_per_label`` bytes of that column.
+    """
+    size = F.sum(F.octet_length(text)) if text else F.lit(0)
+    found = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)), size).collect()
     chosen = F.lit(False)
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
-    for value, count in counts.items():
-        chosen |= (F.col(label) == F.lit(value)) & (draw < int(min(1.0, per_label / count) * (1 << 30)))
-    return rows.where(chosen), counts
+    for value, count, total in found:
+        share = min(1.0, per_label / count, bytes_per_label / max(1, total or 0))
+        chosen |= (F.col(label) == F.lit(value)) & (draw < int(share * (1 << 30)))
+    return rows.where(chosen), {value: count for value, count, _ in found}

@@ -1,8 +1,9 @@
 """Toxicity scores from compression lengths under two dictionaries.
 
-Two zstandard dictionaries hold the same ordinary text; one of them also holds
-fragments that toxic texts use far more often than ordinary ones.  A window of
-text that compresses shorter with the second dictionary resembles toxic text.
+One zstandard dictionary is trained on ordinary text.  The other also holds the
+fragments that toxic texts use far more often than ordinary ones, since toxic
+texts are otherwise made of ordinary words.  A window of text that compresses
+shorter with the second dictionary resembles toxic text.
 The savings over a text's windows become a probability by a logistic curve
 fitted on labelled texts that did not feed the dictionaries.
 """
@@ -27,6 +28,7 @@ FRAGMENT = 6  # bytes of the pieces whose frequencies are compared
 WINDOW, STEP = 80, 64  # bytes: windows overlap so that no short term is cut in both
 TEXTS_AT_ONCE = 100  # texts held as pieces at a time
 DRAWS = 32  # pieces drawn from every text to find copies
+SAMPLE = 400  # bytes of the stretches from which zstandard learns ordinary text
 COPY = 0.8  # share of equal draws from which on a text is a copy
 
 
@@ -78,18 +80,32 @@ def _spread(texts: list[str], wanted: np.ndarray) -> pd.Series:
     return pd.concat(pieces, ignore_index=True).code.value_counts()
 
 
+def typical_content(texts: list[str], size: int) -> bytes:
+    """At most ``size`` bytes that zstandard's trainer finds typical of the whole texts.
+    Texts too few to train on are their own dictionary."""
+    samples = [data[k:k + SAMPLE] for data in map(str.encode, texts) for k in range(0, len(data), SAMPLE)]
+    samples = [sample for sample in samples if len(sample) >= 8]
+    # The trainer sets the last quarter aside for its own tests, so the order must not matter.
+    mixed = [samples[k] for k in np.random.default_rng(0).permutation(len(samples))]
+    try:
+        return zstandard.train_dictionary(size, mixed, k=64, d=8).as_bytes()
+    except (ValueError, zstandard.ZstdError):
+        return b"\n".join(samples)[:size]
+
+
 def train_dictionaries(toxic: list[str], ordinary: list[str], least_share: float = 0.025,
                        least_ratio: float = 20.0, size: int = 4096) -> tuple[bytes, bytes]:
     """Contents of the ordinary and the toxic dictionary.
 
+    The ordinary one is trained on all ordinary texts and also ends the toxic one.
     Stretches of toxic text made of pieces that occur in ``least_share`` of the
     toxic texts, and ``least_ratio`` times as often as in ordinary ones, are
     ranked by how often they return.  Copies of a text count once.
     """
-    shared = "\n".join(ordinary).encode()[:2 * size]
+    toxic, ordinary = without_copies(toxic), without_copies(ordinary)
+    shared = typical_content(ordinary, 2 * size)
     if not toxic or not ordinary:
         return shared, shared
-    toxic, ordinary = without_copies(toxic), without_copies(ordinary)
     least = max(4, least_share * len(toxic))
     codes, places = np.unique(np.concatenate([pieces.code for _, pieces in _portions(toxic)]), return_counts=True)
     found = _spread(toxic, codes[places >= least])
@@ -170,14 +186,15 @@ def probabilities(savings_: np.ndarray, curve: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, label: str, key: str = "doc_id", text: str = "text",
-        texts_per_label: int = 3000) -> ToxicityModel:
-    """Learn a 0/1 label from about ``texts_per_label`` whole texts of each value.
+        texts_per_label: int = 3000, bytes_per_label: int = 64 << 20) -> ToxicityModel:
+    """Learn a 0/1 label from about ``texts_per_label`` whole texts of each value, fewer
+    if they would hold more than about ``bytes_per_label`` bytes.
 
     Half of them train the dictionaries and half the curve.  Rows with a null
     label or text teach nothing.
     """
     rows = labelled.where(F.col(text).isNotNull()).select(key, text, F.col(label).cast("int").alias("label"))
-    chosen, counts = bounded_sample(rows, "label", key, texts_per_label)
+    chosen, counts = bounded_sample(rows, "label", key, texts_per_label, text, bytes_per_label)
     sample = chosen.select("label", F.col(text).alias("text"), (F.xxhash64(F.lit("half"), key) % 2 == 0).alias("first"))
     train = sample.where("first").drop("first").toArrow().to_pandas().sort_values(["label", "text"])
     ordinary, toxic = train_dictionaries(list(train.text[train.label == 1]), list(train.text[train.label == 0]))
