@@ -153,14 +153,14 @@ def recurring_lines(documents: DataFrame, key: str, text: str, least: int, least
 
 
 def drop_recurring(documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = 2,
-                   least_short: int = 10, least_left: float = 0.2) -> DataFrame:
+                   least_short: int = 10) -> DataFrame:
     """The documents without lines and long sentences that recur across documents.
 
     A line or sentence goes if its template occurs in the document with the smallest key
     and in ``least`` places in all, or ``least_short`` for lines of fewer than
-    eight tokens; the first document keeps it.  A document goes that loses more
-    than 1 - ``least_left`` of its characters.  Documents without such a line,
-    without text or without a key stay as they are; so do the other columns.
+    eight tokens; the first document keeps it.  What is left of a document stays,
+    however little; a document without a word left goes.  Documents without such a
+    line, without text or without a key stay as they are; so do the other columns.
     """
     found = recurring_lines(documents, key, text, least, least_short).select(
         F.col("id").alias("__id"), F.col("hash").alias("__hash"), F.col("lines").alias("__lines"))
@@ -176,10 +176,8 @@ def drop_recurring(documents: DataFrame, key: str = "doc_id", text: str = "text"
             if len(marked):
                 values = texts.to_pylist()
                 for row in marked:
-                    gone = set(batch.column(batch.num_columns - 1)[int(row)].as_py())
-                    left = without(values[row], gone)
-                    stay[row] = len(left) >= least_left * len(values[row])
-                    values[row] = left
+                    values[row] = without(values[row], set(batch.column(batch.num_columns - 1)[int(row)].as_py()))
+                    stay[row] = bool(values[row].strip())
                 texts = pa.array(values, texts.type)
             columns = [*batch.columns[:at], texts, *batch.columns[at + 1:-1]]
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(stay))
