@@ -23,10 +23,12 @@ def components(links: DataFrame) -> DataFrame:
 
     Every round ties the larger neighbours of each node, then the others, to
     the smallest node in reach, until only stars are left.  Nodes with many
-    links are never gathered: minima are combined before the shuffle.  Each
-    round is written to the checkpoint folder.
+    links are never gathered: minima are combined before the shuffle.  The
+    links and each round are written to the checkpoint folder: a round reads
+    its edges many times, and would plan and broadcast all that leads to them as often.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

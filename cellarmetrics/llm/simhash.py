@@ -106,12 +106,18 @@ def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
 
 
-def links(prints: DataFrame, longest_list: int = LONGEST_LIST) -> DataFrame:
-    """Pairs (a, b) of the distinct fingerprints ``print`` that connect all that differ in few bits."""
+def _listed(prints: DataFrame) -> DataFrame:
+    """Every fingerprint in each of its lists (list, bytes) that has other members, with their number."""
     entries = prints.select("print", F.posexplode(F.array(*(F.col("print").bitwiseAND(F.lit(bits)) for bits in LIST_BITS)))
                             .alias("list", "bytes"))
     sizes = entries.groupBy("list", "bytes").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    listed = entries.join(sizes, ["list", "bytes"]).checkpoint()
+    # Spark takes exploded rows for as small as those they come from, and would broadcast them.
+    return entries.join(sizes.hint("merge"), ["list", "bytes"])
+
+
+def links(prints: DataFrame, longest_list: int = LONGEST_LIST) -> DataFrame:
+    """Pairs (a, b) of the distinct fingerprints ``print`` that connect all that differ in few bits."""
+    listed = _listed(prints).checkpoint()
     short = (listed.where(F.col("members") <= longest_list).groupBy("list", "bytes")
              .agg(F.collect_list("print").alias("prints")).select("prints"))
     compared = short.mapInArrow(_compare_lists, "a long, b long")
@@ -120,7 +126,7 @@ def links(prints: DataFrame, longest_list: int = LONGEST_LIST) -> DataFrame:
     near = crowded.select("print", F.explode(F.transform(
         F.array(*map(F.lit, HALF_WAY)), lambda bits: F.col("print").bitwiseXOR(bits))).alias("between"))
     meeting = near.groupBy("between").agg(F.min("print").alias("b"), F.max("print").alias("high")).where("b < high")
-    met = near.join(meeting, "between").select(F.col("print").alias("a"), "b").where("a <> b")
+    met = near.join(meeting.hint("merge"), "between").select(F.col("print").alias("a"), "b").where("a <> b")
     return compared.unionByName(met).distinct()
 
 

@@ -107,6 +107,11 @@ def test_simhash_of_nothing(nothing):
     assert simhash.classes(nothing).isEmpty()
 
 
+def test_listed_fingerprints_stay_off_the_driver(spark, capsys):
+    simhash._listed(spark.range(100).withColumnRenamed("id", "print")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_lists_are_connected_with_few_pairs():
     chance = np.random.default_rng(1)
     near = chance.integers(0, 1 << 62, 1) ^ (1 << chance.integers(0, 60, 50))
