@@ -7,7 +7,10 @@ make each consequence visible instead of changing the rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -100,40 +103,41 @@ def freight_overcount(summary: DataFrame) -> DataFrame:
                     F.col("repeated_freight").cast("decimal(28,2)")))
 
 
+def _digest(columns: list[str]) -> Column:
+    """The SHA-256 of a row.  Values carry their length and null has a mark of its
+    own, so different rows never give the same bytes to digest."""
+    texts = (F.col(c).cast("string") for c in columns)
+    parts = (F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def _count_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (line) to rows (line, n), each line once a batch."""
+    for batch in batches:
+        counted = pa.Table.from_batches([batch]).group_by("line").aggregate([([], "count_all")])
+        yield from counted.select(["line", "count_all"]).rename_columns(["line", "n"]).to_batches()
+
+
 def repeated_raw_lines(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: total rows, distinct rows (all columns but ``landed_at``)
     and the number of exact repeats.
 
-    Counting distinct rows by grouping on every column would shuffle whole
-    lines.  Instead each line is reduced to a 128-bit fingerprint (two
-    independent 64-bit hashes) and fingerprints are counted, shuffling 16
-    bytes per line.  Only lines whose fingerprint occurs more than once are
-    then grouped on their full content, so the result stays exact even if
-    two different lines shared a fingerprint.  Identical lines are combined
-    map-side at both steps, so a line copied many times never becomes a
-    large group.
+    Lines are told apart by the SHA-256 of all their values, so every table is
+    read once and 32 bytes of a line are shuffled instead of the line.  Equal
+    lines are first combined batch by batch, so a line copied many times never
+    becomes a large group, and no task keeps all lines that it has seen: most
+    are distinct, and would fill its memory and then its disk.
     """
     parts = []
     for name, df in tables.items():
-        cols = [c for c in df.columns if c != "landed_at"]
-        lines = df.select(*cols).withColumn(
-            "_fp", F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit(1), *cols).alias("b")))
-        fp_counts = lines.groupBy("_fp").agg(F.count(F.lit(1)).alias("n"))
-        total = fp_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"))
-        shared = fp_counts.where(F.col("n") > 1).select("_fp")
-        repeats = (lines.join(shared, "_fp", "left_semi")
-                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-                   .agg(F.coalesce(F.sum(F.col("n") - F.lit(1)), F.lit(0)).alias("repeated_rows")))
-        parts.append(total.select(F.lit(name).alias("source_table"),
-                                  F.col("total_rows").cast("bigint").alias("total_rows"),
-                                  F.lit(repeats.select("repeated_rows").scalar()).cast("bigint")
-                                  .alias("repeated_rows")))
+        lines = df.select(_digest([c for c in df.columns if c != "landed_at"]).alias("line"))
+        parts.append(lines.mapInArrow(_count_equal, "line binary, n long").repartition("line").groupBy("line").agg(F.sum("n").alias("n"))
+                     .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+                     .select(F.lit(name).alias("source_table"), "total_rows", "distinct_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("source_table", "total_rows",
-                      (F.col("total_rows") - F.col("repeated_rows")).cast("bigint").alias("distinct_rows"),
-                      "repeated_rows")
+    return out.withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
 LATENESS_DATES = {

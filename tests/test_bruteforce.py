@@ -130,3 +130,10 @@ def test_repeated_lines_match_direct_counting(spark):
     assert (got.total_rows, got.distinct_rows, got.repeated_rows) == (900, len(set(rows)), 900 - len(set(rows)))
     empty = repeated_raw_lines({"e": df.limit(0)}).first()
     assert (empty.total_rows, empty.distinct_rows, empty.repeated_rows) == (0, 0, 0)
+
+
+def test_repeated_lines_are_counted_without_moving_them(spark, capsys):
+    from cellarmetrics.operators.quality import repeated_raw_lines
+    # Made-up lines that all occur twice.
+    repeated_raw_lines({"t": spark.range(50).selectExpr("id % 25 AS c1", "'x' AS c2")}).explain()
+    assert "Join" not in capsys.readouterr().out
