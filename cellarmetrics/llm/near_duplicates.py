@@ -11,9 +11,13 @@ shares most buckets, which tends to be the original of a group.  Buckets that
 then still hold several classes are sorted by further sketches, so that texts
 sharing several of them stand together, and every member meets the members of
 other classes near it.  Buckets larger than that window are sorted in several
-orders.  This goes on as long as it finds links.  Only pairs whose marks (a
-byte for the smallest hash in each of 128 bins) are alike are aligned, so few
-texts travel.
+orders.  This goes on as long as it finds links.
+
+What these quick rounds leave apart is settled by comparing every two members
+of different classes in a bucket.  Large buckets are cut into blocks, and every
+two blocks meet in a group of their own, so no task gets a whole bucket.  Only
+pairs whose marks (a byte for the smallest hash in each of 128 bins) are alike
+are aligned, so few texts travel.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +43,8 @@ BINS = 128  # marks of each text
 LIKELY = 0.65  # share of equal marks from which on texts are aligned; about 4 standard errors below SIMILARITY
 WINDOW = 64  # members before each one of a sorted bucket that it meets
 ORDERS = 3  # in which a bucket larger than the window is sorted
+BLOCK = 512  # members of a bucket that meet those of another block at once
+MEETING = ["sketch", "value", "low", "high"]  # a bucket and the two blocks of it that meet
 
 
 def _shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +139,71 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = rows.slice(max(0, len(rows) - WINDOW))
 
 
+def _unlinked(key: tuple, rows: pa.Table) -> pa.Table:
+    """The pairs (a, b) of different classes with like marks, for members (id, class_id, marks, block)
+    of two blocks or of one; ``key`` has the bucket and the blocks that meet."""
+    group = rows.column("class_id").combine_chunks().dictionary_encode().indices.to_numpy()
+    marks, block = _marks(rows.column("marks")), rows.column("block").to_numpy()
+    sketch, value, low, high = (part.as_py() for part in key)
+    others = np.flatnonzero(block == high)
+    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in np.flatnonzero(block == low).tolist():
+        met = others[group[others] != group[at]]
+        if low == high:
+            met = met[met > at]
+        found = met[likeness(marks[at], marks[met]) >= LIKELY]
+        first.append(np.full(len(found), at))
+        second.append(found)
+    a, b = (rows.column("id").take(pa.array(np.concatenate(side))) for side in (first, second))
+    place = [pa.repeat(pa.scalar(part, kind), len(a)) for part, kind in
+             ((sketch, pa.int32()), (value, pa.int64()), (low, pa.int32()), (high, pa.int32()))]
+    return pa.table([a, b, *place], ["a", "b", *MEETING])
+
+
+def _align_met(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+    """Of the pairs (a, b) of one group, enough that are alike to connect all that are; texts are (id, text)."""
+    runs: list[np.ndarray] = []
+    for column in texts.column("text").chunks:
+        for part in text_slices(column):
+            hashes, bounds = _shingles(part)
+            runs += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    ids = texts.column("id").combine_chunks()
+    first, second = (pc.index_in(pairs.column(name), ids).to_pylist() for name in ("a", "b"))
+    joined, kept = np.arange(len(runs)), []
+    for at, (a, b) in enumerate(zip(first, second)):
+        if joined[a] != joined[b] and aligned(runs[a], runs[b]):
+            joined[joined == joined[a]] = joined[b]
+            kept.append(at)
+    return pairs.select(["a", "b"]).take(pa.array(kept, pa.int64()))
+
+
+def remaining_links(members: DataFrame, tested: DataFrame, texts: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that connect all similar texts of different classes in a bucket.
+
+    ``members`` has rows (sketch, value, n, id, class_id, marks), where (sketch, value)
+    names a bucket and ``n`` is its size; pairs in ``tested`` are left out.  A
+    pair that meets in several groups is aligned in one of them, to which each text goes once.
+    """
+    ids = tested.schema["a"].dataType.simpleString()
+    # Groups are small but take long to compare, so tasks aren't merged by the size of their data.
+    places = int(tested.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (members.withColumn("blocks", F.ceil(F.col("n") / F.lit(block)).cast("int"))
+             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("sketch", "value", "id", "class_id", "marks", "block",
+                     F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    found = dealt.repartition(places, *MEETING).groupBy(*MEETING).applyInArrow(_unlinked, f"a {ids}, b {ids}, sketch int, value long, low int, high int")
+    known = tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = (found.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .agg(F.min(F.struct(*MEETING)).alias("met")).join(known, ["a", "b"], "left_anti")
+             .select("a", "b", "met.*").checkpoint())
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id"), *MEETING).distinct().join(texts, "id")
+    needed = needed.select("id", "text", *MEETING).toDF("id", "text", *(f"of_{name}" for name in MEETING))
+    needed = needed.repartition(places, *needed.columns[2:]).groupBy(*needed.columns[2:])
+    return (pairs.repartition(places, *MEETING).groupBy(*MEETING).cogroup(needed)
+            .applyInArrow(_align_met, tested.schema).checkpoint())
+
+
 def aligned(first: np.ndarray, second: np.ndarray, similarity: float = SIMILARITY) -> bool:
     """Whether the longest common subsequence of two runs of k-mers is this share of all their k-mers.
 
@@ -242,16 +314,20 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                  .where("low <> high").select("sketch", "value"))
         orders = F.sequence(F.lit(0), F.when(F.col("n") > WINDOW + 1, ORDERS - 1).otherwise(0))
         further = [F.get("sketches", (F.col("sketch") + 4 * F.col("turn") + k) % SKETCHES) for k in range(1, 5)]
-        placed = (placed.join(mixed, ["sketch", "value"]).join(profiles, "id").withColumn("turn", F.explode(orders))
+        members = placed.join(mixed, ["sketch", "value"]).join(profiles, "id")
+        placed = (members.withColumn("turn", F.explode(orders))
                   .select("id", "class_id", (F.col("sketch") + SKETCHES * F.col("turn")).alias("list"), "value", "marks",
                           F.array(*further).alias("further")).checkpoint())
         order = ["list", "value", "further", "id"]
         pairs = (placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("further")
                  .mapInArrow(_meet, pairs.schema).distinct().join(tested, ["a", "b"], "left_anti").checkpoint())
         new = _alike(pairs, texts)
+        tested, links = tested.unionByName(pairs), links.unionByName(new)
         if new.isEmpty():
             break
-        tested, links = tested.unionByName(pairs), links.unionByName(new)
+    new = remaining_links(members, tested, texts)
+    if not new.isEmpty():
+        found = _joined(buckets, links.unionByName(new))
     return (copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
             .select("id", F.coalesce("class_id", "copy_of").alias("class_id"), "copy_of",
                     F.col("h1").alias("text_hash")))

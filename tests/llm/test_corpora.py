@@ -304,6 +304,19 @@ def test_pairs_found_among_many_texts_on_one_template(spark):
     assert all(found[k] == k - k % 2 or found[k] == k for k in range(300))
 
 
+@pytest.mark.parametrize("block", [7, 512])
+def test_all_members_of_a_bucket_meet(spark, block):
+    """Made-up members with like marks, each a class of its own, of which a few texts are alike."""
+    texts = {k: prose(k, 60) for k in range(100)} | {97: prose(3, 60) + " ka", 51: prose(50, 60) + " ka"}
+    marks = bytes([1] * near_duplicates.BINS)
+    members = spark.createDataFrame([(0, 5, 100, k, k, marks) for k in texts],
+                                    "sketch int, value long, n long, id long, class_id long, marks binary")
+    tested = spark.createDataFrame([(50, 51)], "a long, b long")
+    frame = spark.createDataFrame(list(texts.items()), "id long, text string")
+    found = near_duplicates.remaining_links(members, tested, frame, block)
+    assert [{r.a, r.b} for r in found.collect()] == [{3, 97}]
+
+
 def test_repeated_keys_lose_no_text(spark):
     rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (3, prose(1, 60))]
     frame = spark.createDataFrame([(*r, None, None, 0.0) for r in rows], SCHEMA)
