@@ -7,17 +7,14 @@ edits, not just in their sets of words.  Texts with an equal sketch share a
 bucket.
 
 All members of a bucket are first compared with one of them, the hub that
-shares most buckets, which tends to be the original of a group.  Buckets that
-then still hold several classes are sorted by further sketches, so that texts
-sharing several of them stand together, and every member meets the members of
-other classes near it.  Buckets larger than that window are sorted in several
-orders.  This goes on as long as it finds links.
-
-What these quick rounds leave apart is settled by comparing every two members
-of different classes in a bucket.  Large buckets are cut into blocks, and every
-two blocks meet in a group of their own, so no task gets a whole bucket.  Only
-pairs whose marks (a byte for the smallest hash in each of 128 bins) are alike
-are aligned, so few texts travel.
+shares most buckets, which tends to be the original of a group.  Every two
+members that this leaves in different classes then meet.  Large buckets are cut
+into blocks, and every two blocks meet in a group of their own, so no task gets
+a whole bucket.
+
+Marks (a byte for the smallest hash in each of 128 bins) tell which members may
+be alike, so few texts travel.  Their k-mers are counted against each other, and
+only pairs with enough in common to be alike are aligned.
 """
 
 from __future__ import annotations
@@ -41,8 +38,6 @@ KEPT = 4  # k-mers in each sketch
 SIMILARITY = 0.8
 BINS = 128  # marks of each text
 LIKELY = 0.65  # share of equal marks from which on texts are aligned; about 4 standard errors below SIMILARITY
-WINDOW = 64  # members before each one of a sorted bucket that it meets
-ORDERS = 3  # in which a bucket larger than the window is sorted
 BLOCK = 512  # members of a bucket that meet those of another block at once
 MEETING = ["sketch", "value", "low", "high"]  # a bucket and the two blocks of it that meet
 
@@ -52,6 +47,15 @@ def _shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(span_hashes(texts.data, found.starts, found.ends), found.bounds, SHINGLE_WORDS)
 
 
+def _labelled(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The k-mers of the texts ``owner``, each told apart from its earlier occurrences in its text."""
+    own = pd.Series(mix(hashes + mix(owner.astype(np.uint64))))
+    again = np.flatnonzero(own.duplicated(keep=False))
+    occurrence = np.zeros(len(hashes), np.uint64)
+    occurrence[again] = own.iloc[again].groupby(own.iloc[again]).cumcount()
+    return mix(hashes + occurrence)
+
+
 def sketch(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The order MinHash sketches of every text, one column each, and its marks; all 0 for a text without words."""
     hashes, bounds = _shingles(texts)
@@ -60,11 +64,7 @@ def sketch(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         return result, np.zeros((texts.rows, BINS), np.uint8)
     counts = np.diff(bounds)
     owner = np.repeat(np.arange(texts.rows), counts)
-    own = pd.Series(mix(hashes + mix(owner.astype(np.uint64))))
-    again = np.flatnonzero(own.duplicated(keep=False))
-    occurrence = np.zeros(len(hashes), np.uint64)
-    occurrence[again] = own.iloc[again].groupby(own.iloc[again]).cumcount()
-    labelled = mix(hashes + occurrence)
+    labelled = _labelled(hashes, owner)
     # Hashes above this limit are hardly ever among the smallest of their text.
     limit = np.repeat(np.minimum(6.0 * KEPT / np.maximum(counts, 1), 1.0) * 2.0 ** 63, counts).astype(np.uint64)
     for column in range(SKETCHES):
@@ -116,92 +116,88 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(alike))
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows (id, class, list, value, marks) to pairs (a, b): every row with the
-    likeliest one of another class among those before it in its bucket, if worth an alignment."""
-    held = None
-    for batch in batches:
-        rows = pa.concat_batches([held, batch]) if held else batch
-        new = len(rows) - len(batch)
-        group = rows.column(1).dictionary_encode().indices.to_numpy()
-        listed, value, marks = rows.column(2).to_numpy(), rows.column(3).to_numpy(), _marks(rows.column(4))
-        best, partner = np.full(len(rows), LIKELY), np.full(len(rows), -1)
-        for back in range(1, min(WINDOW, len(rows) - 1) + 1):
-            at = back + np.flatnonzero((value[back:] == value[:-back]) & (listed[back:] == listed[:-back])
-                                       & (group[back:] != group[:-back]))
-            at = at[at >= new]
-            alike = likeness(marks[at], marks[at - back])
-            better = alike >= best[at]
-            best[at[better]], partner[at[better]] = alike[better], at[better] - back
-        found = np.flatnonzero(partner >= 0)
-        yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(found)),
-                                          rows.column(0).take(pa.array(partner[found]))], ["a", "b"])
-        held = rows.slice(max(0, len(rows) - WINDOW))
-
-
 def _unlinked(key: tuple, rows: pa.Table) -> pa.Table:
-    """The pairs (a, b) of different classes with like marks, for members (id, class_id, marks, block)
-    of two blocks or of one; ``key`` has the bucket and the blocks that meet."""
+    """The members of two blocks of a bucket, or of one, that have like marks with one of another class
+    there.  Pairs that share a bucket of an earlier sketch meet in that one."""
     group = rows.column("class_id").combine_chunks().dictionary_encode().indices.to_numpy()
     marks, block = _marks(rows.column("marks")), rows.column("block").to_numpy()
-    sketch, value, low, high = (part.as_py() for part in key)
-    others = np.flatnonzero(block == high)
-    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    sketch, low, high = key[0].as_py(), key[2].as_py(), key[3].as_py()
+    earlier = rows.column("values").combine_chunks().flatten().to_numpy().reshape(len(rows), SKETCHES)[:, :sketch]
+    others, chosen = np.flatnonzero(block == high), np.zeros(len(rows), bool)
     for at in np.flatnonzero(block == low).tolist():
         met = others[group[others] != group[at]]
-        if low == high:
-            met = met[met > at]
-        found = met[likeness(marks[at], marks[met]) >= LIKELY]
-        first.append(np.full(len(found), at))
-        second.append(found)
-    a, b = (rows.column("id").take(pa.array(np.concatenate(side))) for side in (first, second))
-    place = [pa.repeat(pa.scalar(part, kind), len(a)) for part, kind in
-             ((sketch, pa.int32()), (value, pa.int64()), (low, pa.int32()), (high, pa.int32()))]
-    return pa.table([a, b, *place], ["a", "b", *MEETING])
-
-
-def _align_met(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-    """Of the pairs (a, b) of one group, enough that are alike to connect all that are; texts are (id, text)."""
+        met = met[met > at] if low == high else met
+        met = met[likeness(marks[at], marks[met]) >= LIKELY]
+        met = met[~((earlier[met] == earlier[at]) & (earlier[at] != 0)).any(axis=1)]
+        chosen[met] = True
+        chosen[at] |= len(met) > 0
+    return rows.select(["id", "class_id", "block", *MEETING]).filter(pa.array(chosen))
+
+
+def overlaps(runs: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each run of k-mers, how many it has in common with each of the others, repeats included."""
+    owner = np.repeat(np.arange(len(runs)), [len(run) for run in runs])
+    code, _ = pd.factorize(_labelled(np.concatenate(runs), owner))
+    shared = np.bincount(code)[code] > 1
+    owner, (code, kinds) = owner[shared], pd.factorize(code[shared])
+    bits = np.zeros((len(runs), len(kinds) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (owner, code // 64), np.uint64(1) << (code % 64).astype(np.uint64))
+    for own in bits:
+        at = np.flatnonzero(own)
+        yield np.bitwise_count(bits[:, at] & own[at]).sum(axis=1, dtype=np.int64)
+
+
+def _links(rows: pa.Table) -> pa.Table:
+    """Of the texts (id, class_id, block, low, high, text) of one group, pairs (a, b) that are alike and
+    connect all classes with such a pair."""
     runs: list[np.ndarray] = []
-    for column in texts.column("text").chunks:
-        for part in text_slices(column):
-            hashes, bounds = _shingles(part)
-            runs += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    ids = texts.column("id").combine_chunks()
-    first, second = (pc.index_in(pairs.column(name), ids).to_pylist() for name in ("a", "b"))
-    joined, kept = np.arange(len(runs)), []
-    for at, (a, b) in enumerate(zip(first, second)):
-        if joined[a] != joined[b] and aligned(runs[a], runs[b]):
-            joined[joined == joined[a]] = joined[b]
-            kept.append(at)
-    return pairs.select(["a", "b"]).take(pa.array(kept, pa.int64()))
+    for part in text_slices(rows.column("text")):
+        hashes, bounds = _shingles(part)
+        runs += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    joined = rows.column("class_id").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    lengths = np.array([len(run) for run in runs])
+    first, second = [], []
+    for at, common in enumerate(overlaps(runs)):
+        enough = common >= needed_overlap(lengths + lengths[at])
+        for other in np.flatnonzero(enough[:at] & (joined[:at] != joined[at])).tolist():
+            if joined[other] != joined[at] and aligned(runs[other], runs[at]):
+                joined[joined == joined[other]] = joined[at]
+                first.append(at)
+                second.append(other)
+    ids = rows.column("id")
+    return pa.table([ids.take(pa.array(side, pa.int64())) for side in (first, second)], ["a", "b"])
 
 
 def remaining_links(members: DataFrame, tested: DataFrame, texts: DataFrame, block: int = BLOCK) -> DataFrame:
     """Links (a, b) that connect all similar texts of different classes in a bucket.
 
     ``members`` has rows (sketch, value, n, id, class_id, marks), where (sketch, value)
-    names a bucket and ``n`` is its size; pairs in ``tested`` are left out.  A
-    pair that meets in several groups is aligned in one of them, to which each text goes once.
+    names a bucket and ``n`` is its size; pairs in ``tested`` are left out.  Groups pass
+    on members, not pairs, and each text goes to a group once, so what is stored grows
+    with the members even where nearly all of a bucket are somewhat alike.
     """
-    ids = tested.schema["a"].dataType.simpleString()
     # Groups are small but take long to compare, so tasks aren't merged by the size of their data.
     places = int(tested.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (members.withColumn("blocks", F.ceil(F.col("n") / F.lit(block)).cast("int"))
+    values = F.array(*(F.coalesce(F.max(F.when(F.col("sketch") == k, F.col("value"))), F.lit(0)) for k in range(SKETCHES)))
+    dealt = (members.join(members.groupBy("id").agg(values.alias("values")), "id")
+             .withColumn("blocks", F.ceil(F.col("n") / F.lit(block)).cast("int"))
              .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("sketch", "value", "id", "class_id", "marks", "block",
-                     F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    found = dealt.repartition(places, *MEETING).groupBy(*MEETING).applyInArrow(_unlinked, f"a {ids}, b {ids}, sketch int, value long, low int, high int")
-    known = tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    pairs = (found.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .agg(F.min(F.struct(*MEETING)).alias("met")).join(known, ["a", "b"], "left_anti")
-             .select("a", "b", "met.*").checkpoint())
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id"), *MEETING).distinct().join(texts, "id")
-    needed = needed.select("id", "text", *MEETING).toDF("id", "text", *(f"of_{name}" for name in MEETING))
-    needed = needed.repartition(places, *needed.columns[2:]).groupBy(*needed.columns[2:])
-    return (pairs.repartition(places, *MEETING).groupBy(*MEETING).cogroup(needed)
-            .applyInArrow(_align_met, tested.schema).checkpoint())
+             .select("id", "class_id", "block", "sketch", "value", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high"), "marks", "values"))
+    found = (dealt.repartition(places, *MEETING).groupBy(*MEETING)
+             .applyInArrow(_unlinked, dealt.drop("marks", "values").schema).checkpoint())
+    return (found.join(texts, "id").repartition(places, *MEETING).groupBy(*MEETING).applyInArrow(_links, tested.schema)
+            .distinct().join(_either_way(tested), ["a", "b"], "left_anti").checkpoint())
+
+
+def _either_way(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def needed_overlap(total: np.ndarray | int, similarity: float = SIMILARITY) -> np.ndarray | float:
+    """How many k-mers two runs with this many in all must have in common to be this similar."""
+    return similarity * total / (1 + similarity) - 1e-9
 
 
 def aligned(first: np.ndarray, second: np.ndarray, similarity: float = SIMILARITY) -> bool:
@@ -212,7 +208,7 @@ def aligned(first: np.ndarray, second: np.ndarray, similarity: float = SIMILARIT
     through the second run and keeps the band as the bits of an integer.
     """
     total = len(first) + len(second)
-    needed = similarity * total / (1 + similarity) - 1e-9
+    needed = needed_overlap(total, similarity)
     if min(len(first), len(second)) < needed:
         return False
     short = min(len(first), len(second))
@@ -305,27 +301,14 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
              .select("a", "b", "marks_a", "marks_b").mapInArrow(_likely, pairs.schema).checkpoint())
     texts = rows.join(buckets.select("id").distinct(), "id").checkpoint()
 
-    tested, links = pairs, _alike(pairs, texts)
-    while True:
-        found = _joined(buckets, links)
-        release_shuffles(documents.sparkSession)
-        placed = buckets.join(found, "id")
-        mixed = (placed.groupBy("sketch", "value").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                 .where("low <> high").select("sketch", "value"))
-        orders = F.sequence(F.lit(0), F.when(F.col("n") > WINDOW + 1, ORDERS - 1).otherwise(0))
-        further = [F.get("sketches", (F.col("sketch") + 4 * F.col("turn") + k) % SKETCHES) for k in range(1, 5)]
-        members = placed.join(mixed, ["sketch", "value"]).join(profiles, "id")
-        placed = (members.withColumn("turn", F.explode(orders))
-                  .select("id", "class_id", (F.col("sketch") + SKETCHES * F.col("turn")).alias("list"), "value", "marks",
-                          F.array(*further).alias("further")).checkpoint())
-        order = ["list", "value", "further", "id"]
-        pairs = (placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("further")
-                 .mapInArrow(_meet, pairs.schema).distinct().join(tested, ["a", "b"], "left_anti").checkpoint())
-        new = _alike(pairs, texts)
-        tested, links = tested.unionByName(pairs), links.unionByName(new)
-        if new.isEmpty():
-            break
-    new = remaining_links(members, tested, texts)
+    links = _alike(pairs, texts)
+    found = _joined(buckets, links)
+    release_shuffles(documents.sparkSession)
+    placed = buckets.join(found, "id")
+    mixed = (placed.groupBy("sketch", "value").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+             .where("low <> high").select("sketch", "value"))
+    members = placed.join(mixed, ["sketch", "value"]).join(marks, "id")
+    new = remaining_links(members, pairs, texts)
     if not new.isEmpty():
         found = _joined(buckets, links.unionByName(new))
     return (copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")

@@ -317,6 +317,30 @@ def test_all_members_of_a_bucket_meet(spark, block):
     assert [{r.a, r.b} for r in found.collect()] == [{3, 97}]
 
 
+def test_a_bucket_of_like_members_passes_on_members_not_pairs():
+    """Made-up members of one bucket, each like every other and a class of its own."""
+    n, marks = 200, bytes([1] * near_duplicates.BINS)
+    values = [[0, 5, 6] + [0] * (near_duplicates.SKETCHES - 3), [0, 5, 7] + [0] * (near_duplicates.SKETCHES - 3)]
+    rows = pa.table({"id": range(n), "class_id": range(n), "block": pa.array([0] * n, pa.int32()), "sketch": [1] * n,
+                     "value": [5] * n, "low": [0] * n, "high": [0] * n, "marks": [marks] * n,
+                     "values": [values[k % 2] for k in range(n)]})
+    found = near_duplicates._unlinked(tuple(map(pa.scalar, (1, 5, 0, 0))), rows)
+    assert found.column("id").to_pylist() == list(range(n))
+    # Where they share the bucket of an earlier sketch, they meet there.
+    later = near_duplicates._unlinked(tuple(map(pa.scalar, (2, 6, 0, 0))), rows.take(pa.array(range(0, n, 2))))
+    assert not len(later)
+
+
+def test_common_shingles_are_counted_with_repeats():
+    chance = random.Random(5)
+    kinds = [chance.getrandbits(64) for _ in range(40)]
+    runs = [np.array(chance.choices(kinds, k=chance.randrange(1, 90)), np.uint64) for _ in range(30)]
+    counted = [Counter(run.tolist()) for run in runs]
+    expected = np.array([[(a & b).total() for b in counted] for a in counted])
+    others = ~np.eye(len(runs), dtype=bool)
+    assert np.array_equal(np.array(list(near_duplicates.overlaps(runs)))[others], expected[others])
+
+
 def test_repeated_keys_lose_no_text(spark):
     rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (3, prose(1, 60))]
     frame = spark.createDataFrame([(*r, None, None, 0.0) for r in rows], SCHEMA)
