@@ -3,10 +3,12 @@ line tables, pruned scans, and partial aggregation before shuffles."""
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
-from cellarmetrics.operators import reports
-from cellarmetrics.plans import jobs
+from cellarmetrics.operators import profiling, reports
+from cellarmetrics.plans import analysis_run, jobs
 
 
 def _plan(df) -> str:
@@ -53,3 +55,16 @@ def test_report_plans_have_no_cartesian_products(spark, sf001):
         plan = _plan(df)
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan, node
+
+
+def test_analysis_outputs_are_prepared_at_the_same_time(spark, sf001, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def wait_for_the_other(summary, *_):
+        both.wait()
+        return summary
+
+    monkeypatch.setattr(profiling, "describe_numeric", wait_for_the_other)
+    monkeypatch.setattr(profiling, "numeric_histograms", wait_for_the_other)
+    outputs = analysis_run.analysis_outputs(jobs.materialized_summary(spark, sf001))
+    assert list(outputs)[:2] == ["describe_numeric", "numeric_histograms"] and len(outputs) == 20
