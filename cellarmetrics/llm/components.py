@@ -7,6 +7,17 @@ import gc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_FILE = 100_000
+
+
+def compact(table: DataFrame, rows: int) -> DataFrame:
+    """The table in as many parts as this many rows fill, but at least as many as tasks run at once.
+
+    A small table would otherwise be stored in as many files as a shuffle has
+    partitions.  On local disks, Hadoop starts two processes for each of them.
+    """
+    return table.coalesce(max(table.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_FILE))
+
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let executors delete the shuffle files of finished rounds.
@@ -29,6 +40,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
+    size = edges.count()
+    edges = compact(edges, size)
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -37,7 +50,8 @@ def components(links: DataFrame) -> DataFrame:
         edges = larger.where("a <> b").distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("low"))
         smaller = edges.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = smaller.unionByName(least.select("a", F.col("low").alias("b"))).where("a <> b").distinct().checkpoint()
+        edges = smaller.unionByName(least.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
+        edges = compact(edges, size).checkpoint()
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

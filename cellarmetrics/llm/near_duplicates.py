@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarmetrics.llm.components import components, release_shuffles
+from cellarmetrics.llm.components import compact, components, release_shuffles
 from cellarmetrics.llm.flat_text import Texts, mix, shingle_hashes, span_hashes, text_slices, words
 from cellarmetrics.session import checkpoint_dir
 
@@ -283,13 +283,15 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     rows = documents.where(F.col(key).isNotNull()).select(
         F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     copies = exact_copies(rows).checkpoint()
+    size = copies.count()
     distinct = copies.where("id = copy_of").select("id").distinct()
 
     profile = rows.select("id", F.array(F.lit(0).cast("long")).alias("sketches"), F.lit(b"").alias("marks")).schema
     profiles = rows.mapInArrow(_list_sketches, profile).join(distinct, "id").checkpoint()
     listed = profiles.select("id", F.posexplode("sketches").alias("sketch", "value")).where("value <> 0")
     buckets = listed.join(listed.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
-                          ["sketch", "value"]).checkpoint()
+                          ["sketch", "value"])
+    buckets = compact(buckets, SKETCHES * size).checkpoint()
     # An original shares more buckets with its copies than they do with each other.
     shared = buckets.groupBy("id").agg(F.sum("n").alias("shared"))
     hubs = (buckets.join(shared, "id").groupBy("sketch", "value")
@@ -298,11 +300,12 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
              .where("a <> b").select("a", "b").distinct())
     marks = profiles.select("id", "marks")
     pairs = (pairs.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-             .select("a", "b", "marks_a", "marks_b").mapInArrow(_likely, pairs.schema).checkpoint())
+             .select("a", "b", "marks_a", "marks_b").mapInArrow(_likely, pairs.schema))
+    pairs = compact(pairs, SKETCHES * size).checkpoint()
     texts = rows.join(buckets.select("id").distinct(), "id").checkpoint()
 
     links = _alike(pairs, texts)
-    found = _joined(buckets, links)
+    found = _joined(buckets, links, size)
     release_shuffles(documents.sparkSession)
     placed = buckets.join(found, "id")
     mixed = (placed.groupBy("sketch", "value").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
@@ -310,7 +313,7 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     members = placed.join(mixed, ["sketch", "value"]).join(marks, "id")
     new = remaining_links(members, pairs, texts)
     if not new.isEmpty():
-        found = _joined(buckets, links.unionByName(new))
+        found = _joined(buckets, links.unionByName(new), size)
     return (copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
             .select("id", F.coalesce("class_id", "copy_of").alias("class_id"), "copy_of",
                     F.col("h1").alias("text_hash")))
@@ -322,10 +325,11 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify, pairs.schema).checkpoint())
 
 
-def _joined(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows (id, class_id) for all members of buckets."""
-    return (buckets.select("id").distinct().join(components(links), "id", "left")
-            .select("id", F.coalesce("class_id", "id").alias("class_id"))).checkpoint()
+def _joined(buckets: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """Rows (id, class_id) for all members of buckets, which are ``size`` documents at most."""
+    found = (buckets.select("id").distinct().join(components(links), "id", "left")
+             .select("id", F.coalesce("class_id", "id").alias("class_id")))
+    return compact(found, size).checkpoint()
 
 
 def keep_one(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -56,6 +58,17 @@ def test_words_and_lines_match_python():
         assert [data[s:e].decode() for s, e in zip(rows.starts[a:b], rows.ends[a:b])] == (text or "").split("\n")
 
 
+def test_many_texts_take_little_memory():
+    column = pa.array([prose(k, 300) for k in range(3000)])
+    list(near_duplicates.sketch(texts) for texts in flat_text.text_slices(column.slice(0, 10)))
+    tracemalloc.start()
+    for texts in flat_text.text_slices(column):
+        near_duplicates.sketch(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
+
+
 def test_language_of_held_out_texts(documents, nothing):
     model = language_id.fit(documents.where("doc_id < 60"))
     found = {r.doc_id: r for r in language_id.identify(documents, model).collect()}
@@ -353,6 +366,22 @@ def test_components_of_chains_and_stars(spark):
     assert found == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 130)}
 
 
+def test_rounds_of_small_graphs_are_stored_in_few_files(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    links = spark.createDataFrame([(k, k + 1) for k in range(8)], "a long, b long")
+    before = len(list(folder.glob("rdd-*/part-*")))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert components(links).count() == 9
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert 0 < len(list(folder.glob("rdd-*/part-*"))) - before < 50
+
+
 def test_fingerprints_match_sets(spark, documents, nothing):
     ordered = [(r.doc_id, r.text or "") for r in documents.where("doc_id is not null and doc_id <> 3").orderBy("doc_id").collect()]
     found = {r.doc_id: r for r in fingerprints.with_edits(documents.where("doc_id <> 3")).collect()}
